@@ -37,6 +37,7 @@ from liftoff.plans.suite import export_report_suite
 from liftoff.schema import MASS, STORED_COLUMNS
 from liftoff.session import configure_session, work_dir
 from liftoff.sources import documents as docsrc
+from liftoff.sources.http import fetch_urls
 from liftoff.sources.polls import POLL_ORDER, fetched_documents, poll_documents
 
 
@@ -212,6 +213,11 @@ def poll_latest_launch(spark: SparkSession, tables_dir: str) -> DataFrame:
         "poll_id", "polled_at", "fetched", "id", "failure")
 
 
+def url_fetch_table(spark: SparkSession, tables_dir: str, timeout_s: float = 5.0) -> DataFrame:
+    """Fetch every logged poll's URL again, on the executors, in the poll log's shape."""
+    return fetch_urls(polls(spark, tables_dir).select("poll_id", "url"), timeout_s=timeout_s)
+
+
 def poll_ingest_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = scratch_store(spark, tables_dir, "polls")
     ingest_documents(fetched_documents(polls(spark, tables_dir)), store,
