@@ -99,19 +99,19 @@ class LaunchStore:
 
     # -- outcome log ---------------------------------------------------------
     def outcomes_path(self, source: str = "documents") -> str:
+        """Folder of the per-run records of one source: ``lines/run_id=<run>``
+        (every line's arrival, key and reject reason) and ``inserted/run_id=<run>``."""
         return f"{self.outcomes_root}/{source}"
 
-    def write_outcomes(self, outcomes: DataFrame, run_id: str, source: str = "documents") -> None:
-        """Write (or, for a rerun of the same run, replace) one run's outcomes."""
-        (outcomes.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
-         .parquet(self.outcomes_path(source)))
+    def lines(self, source: str = "documents", run_id: str | None = None) -> DataFrame:
+        """Per-line records of past runs (arrival, key, reject reason, run_id).
 
-    def outcomes(self, source: str = "documents", run_id: str | None = None) -> DataFrame:
-        """Per-line outcomes of past runs: status, key and reject reason."""
-        df = self.spark.read.parquet(self.outcomes_path(source))
+        Run ids are text; the ingestion code makes them start with a letter.
+        """
+        df = self.spark.read.parquet(f"{self.outcomes_path(source)}/lines")
         return df if run_id is None else df.where(F.col("run_id") == run_id)
 
     def rejects(self, source: str = "documents", run_id: str | None = None) -> DataFrame:
-        """The quarantine: lines that could not be stored, with their reason."""
-        return self.outcomes(source, run_id).where(expr("status = 'rejected'"))
+        """The quarantine: lines that could not be stored, with their reason
+        (and, for documents, their body and source file)."""
+        return self.lines(source, run_id).where(expr("reject_reason IS NOT NULL"))

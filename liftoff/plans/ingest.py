@@ -74,13 +74,18 @@ def _inserted_path(store: LaunchStore, source: str) -> str:
     return f"{store.outcomes_path(source)}/inserted"
 
 
+def _run_folder(path: str, run_id: str) -> str:
+    return f"{path}/run_id={run_id}"
+
+
 def _write_run(df: DataFrame, path: str, run_id: str) -> None:
-    (df.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
+    """Replace the run's folder, also when ``df`` is empty: a rerun of a run
+    must never find the record of an earlier attempt."""
+    df.write.mode("overwrite").parquet(_run_folder(path, run_id))
 
 
 def _read_run(store: LaunchStore, path: str, run_id: str) -> DataFrame:
-    return store.spark.read.parquet(path).where(F.col("run_id") == run_id).drop("run_id")
+    return store.spark.read.parquet(_run_folder(path, run_id))
 
 
 def run_outcomes(store: LaunchStore, run_id: str, source: str = "documents",

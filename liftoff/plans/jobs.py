@@ -10,7 +10,6 @@ Each job returns a DataFrame read after its writes have finished.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from liftoff.functions import expr
 from liftoff.functions.draws import uniform_draw
@@ -104,9 +103,8 @@ def rejected_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines, written to the quarantine beside a store and read back."""
     store = scratch_store(spark, tables_dir, "rejects", seed_from_stored=True)
     result = ingest_documents(landed(spark, tables_dir), store)
-    return store.spark.read.parquet(f"{store.outcomes_path()}/lines").where(
-        (F.col("run_id") == result.run_id) & F.col("reject_reason").isNotNull()
-    ).select("doc_seq", "source_file", "body", "reject_reason")
+    return store.rejects(run_id=result.run_id).select(
+        "doc_seq", "source_file", "body", "reject_reason")
 
 
 def rejected_documents_inline(spark: SparkSession, tables_dir: str) -> DataFrame:
