@@ -54,8 +54,9 @@ def formatted(report: DataFrame) -> DataFrame:
     cols = []
     for name in report.columns:
         places = COLUMN_DECIMALS.get(name)
-        text = (F.format_string(f"%.{places}f", F.col(name)) if places is not None
-                else F.col(name).cast("string"))
+        # format_string writes a NULL argument as 'null', so NULL is tested first.
+        text = (F.when(F.col(name).isNotNull(), F.format_string(f"%.{places}f", F.col(name)))
+                if places is not None else F.col(name).cast("string"))
         cols.append(F.coalesce(text, F.lit("None")).alias(name))
     return report.select(*cols)
 

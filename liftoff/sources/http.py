@@ -52,7 +52,9 @@ def fetch_urls(requests: DataFrame, url_col: str = "url", timeout_s: float = 10.
         else:
             try:
                 with urllib.request.urlopen(str(url), timeout=timeout_s) as response:
-                    out["status_code"] = int(response.status)
+                    # A non-HTTP URL (file://) has no status; reading it whole counts as 200.
+                    status = getattr(response, "status", None)
+                    out["status_code"] = int(status) if status is not None else 200
                     out["content_type"] = response.headers.get("Content-Type")
                     out["body"] = response.read().decode("utf-8", errors="replace")
             except urllib.error.HTTPError as err:
