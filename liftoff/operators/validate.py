@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from liftoff.functions import expr, ident, sql_literal
 from liftoff.functions.jsonfields import (
@@ -72,10 +73,17 @@ def classify_documents(df: DataFrame, body: str = "body", key: str = "id",
     ``reject_reason`` (NULL for a storable document)."""
     parsed = parse_documents(df, body, doc)
     d = ident(doc)
-    reason = reject_reason(d, key, required, count_field)
+    # The verdict comes out of a generator (one row in, one row out) so that a
+    # later filter on it stays above it.  Pushed through a plain projection,
+    # the filter would carry a copy of the JSON parse for every field test in
+    # the reason, and filters do not share repeated subexpressions.
+    verdict = F.inline(F.array(F.struct(
+        expr(reject_reason(d, key, required, count_field)).alias("reject_reason"),
+        expr(key_text(d, key)).alias("_key_text"))))
     return (
-        parsed.withColumn("reject_reason", expr(reason))
-        .withColumn(key, expr(f"CASE WHEN reject_reason IS NULL THEN {key_text(d, key)} END"))
+        parsed.select(*[c for c in parsed.columns if c != key], verdict)
+        .withColumn(key, F.when(F.col("reject_reason").isNull(), F.col("_key_text")))
+        .drop("_key_text")
     )
 
 

@@ -166,21 +166,27 @@ class PipelineResult:
 def run_pipeline(documents: DataFrame, store: LaunchStore, *,
                  run_time: dt.datetime | str | None = None,
                  initial_rows: DataFrame | None = None, export_dir: str | None = None,
-                 **ingest_options) -> PipelineResult:
+                 strict_reports: bool = False, **ingest_options) -> PipelineResult:
     """Create the table if absent, ingest, replace the summary view and run the
     four reports over the updated table (exported when ``export_dir`` is given).
 
-    Storage errors propagate; they are not reported as duplicates.
+    Landed documents are not checked for readable dates or outcomes, so after
+    an ingest the table may hold text such as ``"maybe"``.  By default the
+    view and reports therefore read such values as unknown; with
+    ``strict_reports`` they fail on them instead, as a cast would.  An export
+    stops at the first failing report (recorded in the result) without undoing
+    the ingest.  Storage errors propagate; they are not reported as duplicates.
     """
     from liftoff.plans.suite import export_report_suite, report_suite
 
     created = store.ensure(initial_rows)
     result = ingest_documents(documents, store, run_time=run_time, **ingest_options)
-    summary = store.replace_summary_view()
+    summary = store.replace_summary_view(strict=strict_reports)
     if export_dir is not None:
-        reports = export_report_suite(store.table(), export_dir)
+        reports = export_report_suite(store.table(), export_dir, strict=strict_reports,
+                                      raise_on_failure=False)
     else:
-        reports = report_suite(store.table())
+        reports = report_suite(store.table(), strict=strict_reports)
     return PipelineResult(ingest=result, created_table=created, summary=summary, reports=reports)
 
 

@@ -184,8 +184,10 @@ def insert_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summary_view_after_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The view is made before the append and read after it.  Landed outcomes
+    are not checked on ingest, so the view reads unreadable ones as unknown."""
     store = scratch_store(spark, tables_dir, "view")
-    store.replace_summary_view()
+    store.replace_summary_view(strict=False)
     ingest_documents(landed(spark, tables_dir), store)
     return store.summary()
 
