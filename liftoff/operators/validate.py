@@ -103,3 +103,20 @@ def required_field_check(df: DataFrame, required: Sequence[str] = DEFAULT_REQUIR
     or empty required field (``reject_reason``), NULL when all pass."""
     parsed = parse_documents(df, body).where("doc IS NOT NULL")
     return parsed.withColumn("reject_reason", expr(missing_field_reason("doc", list(required))))
+
+
+def rejection_summary(classified: DataFrame, source: str = "source_file",
+                      landed: str = "landed_at") -> DataFrame:
+    """Per reject reason: rejected lines, landing files they came from, and the
+    first and last landing time, most frequent reason first.
+
+    A grouped aggregation with a partial step, so its shuffle carries at most
+    one row per reason and input partition.
+    """
+    rejected = rejected_documents(classified)
+    return rejected.groupBy("reject_reason").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct(source).alias("source_files"),
+        F.min(landed).alias("first_landed_at"),
+        F.max(landed).alias("last_landed_at"),
+    ).orderBy(F.col("lines").desc(), F.col("reject_reason").asc())

@@ -25,6 +25,7 @@ from liftoff.operators.store import LaunchStore
 from liftoff.operators.validate import (
     classify_documents,
     rejected_documents,
+    rejection_summary,
     required_field_check as _required_field_check,
     valid_documents as _valid_documents,
 )
@@ -37,7 +38,7 @@ from liftoff.schema import MASS, STORED_COLUMNS
 from liftoff.session import configure_session, work_dir
 from liftoff.sources import documents as docsrc
 from liftoff.sources.http import fetch_urls
-from liftoff.sources.polls import POLL_ORDER, fetched_documents, poll_documents
+from liftoff.sources.polls import POLL_ORDER, fetched_documents, poll_documents, poll_outcomes
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -107,6 +108,11 @@ def rejected_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_seq", "source_file", "body", "reject_reason")
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many landed lines fail, for which reason, from how many files."""
+    return rejection_summary(classify_documents(landed(spark, tables_dir)))
+
+
 def rejected_documents_inline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected_documents(classify_documents(landed(spark, tables_dir))).select(
         "doc_seq", "source_file", "body", "reject_reason")
@@ -213,6 +219,11 @@ def poll_latest_launch(spark: SparkSession, tables_dir: str) -> DataFrame:
         "poll_id", "polled_at", "fetched", "id", "failure")
 
 
+def poll_outcomes_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Health of the latest-launch endpoint: poll outcomes and request times per URL."""
+    return poll_outcomes(polls(spark, tables_dir))
+
+
 def url_fetch_table(spark: SparkSession, tables_dir: str, timeout_s: float = 5.0) -> DataFrame:
     """Fetch every logged poll's URL again, on the executors, in the poll log's shape."""
     return fetch_urls(polls(spark, tables_dir).select("poll_id", "url"), timeout_s=timeout_s)

@@ -8,6 +8,7 @@ carry a reason: 'no response', 'http <status>' or 'bad body'.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from liftoff.functions import expr
 from liftoff.functions.jsonfields import key_text, parse_document
@@ -34,3 +35,17 @@ def poll_documents(polls: DataFrame, key: str = "id") -> DataFrame:
 def fetched_documents(polls: DataFrame) -> DataFrame:
     """The successful polls only, as landed lines ordered by (polled_at, poll_id)."""
     return poll_documents(polls).where("fetched").drop("fetched", "failure", "id")
+
+
+def poll_outcomes(polls: DataFrame) -> DataFrame:
+    """Per endpoint and outcome ('fetched' or the failure reason): polls, the
+    mean and longest request time, and the first and last poll time."""
+    classified = poll_documents(polls).withColumn(
+        "outcome", F.coalesce(F.col("failure"), F.lit("fetched")))
+    return classified.groupBy("url", "outcome").agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.avg("elapsed_ms").alias("mean_elapsed_ms"),
+        F.max("elapsed_ms").alias("max_elapsed_ms"),
+        F.min("polled_at").alias("first_polled_at"),
+        F.max("polled_at").alias("last_polled_at"),
+    ).orderBy("url", F.col("polls").desc(), "outcome")

@@ -120,3 +120,24 @@ def test_report_export_round_trip(spark):
     assert by_report[TITLES[2]][1:] == ["2020\t0.00\t0.00", "2021\t0.75\t0.75"]
     assert by_report[TITLES[3]][1:] == ["p\t1\t9000.00000", "None\t1\tNone"]
     assert [rep for rep, _ in lines] == sorted((rep for rep, _ in lines), key=TITLES.index)
+
+
+def test_poll_outcomes_per_url(spark):
+    from liftoff.sources.polls import poll_outcomes
+
+    # Made-up poll log rows for the test.
+    rows = [(i, f"2024-01-0{1 + i % 3} 00:00:00", f"https://example.test/v{i % 2}",
+             status, "application/json", body, None if status else "timeout", 10 * i)
+            for i, (status, body) in enumerate([
+                (200, '{"id":"a"}'), (200, '{"id":"b"}'), (429, "{}"), (None, None),
+                (200, "{broken"), (200, '{"id":"c"}'), (503, "<html/>"), (None, None)])]
+    df = spark.createDataFrame(rows, POLL_SCHEMA.replace("timestamp_ntz", "string")).withColumn(
+        "polled_at", F.col("polled_at").cast("timestamp_ntz"))
+    got = {(r.url, r.outcome): (r.polls, r.mean_elapsed_ms, r.max_elapsed_ms)
+           for r in poll_outcomes(df).collect()}
+    v0, v1 = "https://example.test/v0", "https://example.test/v1"
+    assert got == {
+        (v0, "fetched"): (1, 0.0, 0), (v0, "http 429"): (1, 20.0, 20), (v0, "bad body"): (1, 40.0, 40),
+        (v0, "http 503"): (1, 60.0, 60),
+        (v1, "fetched"): (2, 30.0, 50), (v1, "no response"): (2, 50.0, 70),
+    }

@@ -91,3 +91,23 @@ def test_false_counts_as_empty_for_a_required_field(spark):
     df = spark.createDataFrame([(1, '{"id":"a","success":false}')], "doc_seq bigint, body string")
     got = classify_documents(df, required=("id", "success")).first()
     assert got.reject_reason == MISSING_PREFIX + "success"
+
+
+def test_rejection_summary_counts_each_reason(spark):
+    import collections
+    import datetime as dt
+
+    rows = [(i, dt.datetime(2024, 1, 1 + i % 5), f"landing/f{i % 3}.jsonl", body)
+            for i, (body, _, _) in enumerate(EDGE_DOCUMENTS)]
+    df = spark.createDataFrame(rows, "doc_seq bigint, landed_at timestamp_ntz, source_file string, body string")
+    from liftoff.operators.validate import rejection_summary
+
+    got = {r.reject_reason: (r.lines, r.source_files, r.first_landed_at, r.last_landed_at)
+           for r in rejection_summary(classify_documents(df)).collect()}
+    by_reason = collections.defaultdict(list)
+    for i, (_, _, reason) in enumerate(EDGE_DOCUMENTS):
+        if reason is not None:
+            by_reason[reason].append(rows[i])
+    want = {reason: (len(rs), len({r[2] for r in rs}), min(r[1] for r in rs), max(r[1] for r in rs))
+            for reason, rs in by_reason.items()}
+    assert got == want
