@@ -33,6 +33,20 @@ from liftoff.operators.validate import DEFAULT_REQUIRED, classify_documents
 from liftoff.session import configure_session
 
 
+def spread_over_cores(documents: DataFrame) -> DataFrame:
+    """``documents`` spread over every core when it has fewer partitions than that.
+
+    Parsing is CPU-bound, and a small input read from a few Parquet row
+    groups would otherwise parse on a few cores.  Inputs of any size have
+    many more splits than the cluster has cores and are returned unchanged,
+    so no shuffle is added where the data is large.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    if documents.rdd.getNumPartitions() < cores:
+        return documents.repartition(cores)
+    return documents
+
+
 def new_run_id() -> str:
     return "r" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + uuid.uuid4().hex[:8]
 
@@ -118,7 +132,7 @@ def ingest_documents(documents: DataFrame, store: LaunchStore, *,
     run_id = run_id or new_run_id()
     order = tuple(order)
     keep = [c for c in keep_rejected if c in documents.columns and c not in order and c != key]
-    classified = classify_documents(documents, body, key, required, count_field)
+    classified = classify_documents(spread_over_cores(documents), body, key, required, count_field)
 
     # Step 1: the per-line record, narrow except for rejected lines.
     lines = classified.select(
