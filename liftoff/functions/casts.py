@@ -29,13 +29,26 @@ def normalized_word(text: str) -> str:
 
 def to_boolean(text: str) -> str:
     """Boolean of ``text`` by the spellings above; unreadable text gives NULL."""
-    word = normalized_word(text)
+    return boolean_of_word(normalized_word(text))
+
+
+def boolean_of_word(word: str) -> str:
+    """``to_boolean`` of a word already passed through ``normalized_word``."""
     return (
         f"(CASE WHEN {word} IN ({_in_list(TRUE_SPELLINGS)}) THEN true"
         f" WHEN {word} IN ({_in_list(FALSE_SPELLINGS)}) THEN false END)"
     )
 
 
+def checked(value: str, text: str, type_name: str) -> str:
+    """``value`` (read from ``text``), failing the query when ``text`` is set
+    but ``value`` is NULL, i.e. the text was unreadable as ``type_name``."""
+    return (
+        f"(CASE WHEN {value} IS NOT NULL OR {text} IS NULL THEN {value}"
+        f" ELSE raise_error(concat('invalid input syntax for type {type_name}: ', {text})) END)"
+    )
+
+
 def boolean_readable(text: str) -> str:
     """True when ``text`` is NULL or a readable boolean."""
     return f"({text} IS NULL OR {to_boolean(text)} IS NOT NULL)"

@@ -10,12 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from liftoff.functions import expr, ident
-from liftoff.functions.casts import (
-    to_boolean,
-    to_boolean_strict,
-    to_timestamp_ntz,
-    to_timestamp_ntz_strict,
-)
+from liftoff.functions.casts import boolean_of_word, checked, normalized_word, to_timestamp_ntz
 from liftoff.functions.jsonfields import array_length, field_json, field_text, parse_document
 from liftoff.schema import DELAY, KEY, MASS, RAW
 
@@ -30,8 +25,6 @@ def launch_fields(stored: DataFrame, strict: bool = True, raw: str = RAW) -> Dat
     (site as text), site_key (site as compact JSON: 'null' for JSON null, NULL
     when absent), payload_count, and the two integer measure columns.
     """
-    ts = to_timestamp_ntz_strict if strict else to_timestamp_ntz
-    flag = to_boolean_strict if strict else to_boolean
     parsed = stored.select(KEY, MASS, DELAY, expr(parse_document(ident(raw))).alias("_doc"))
     texts = parsed.select(
         KEY, MASS, DELAY,
@@ -42,9 +35,17 @@ def launch_fields(stored: DataFrame, strict: bool = True, raw: str = RAW) -> Dat
         expr(field_json("_doc", "launchpad")).alias("site_key"),
         expr(array_length("_doc", "payloads")).alias("payload_count"),
     )
-    typed = texts.select(
-        KEY, "mission_name", expr(ts("_date_text")).alias("launch_ts"),
-        expr(flag("_success_text")).alias("success"),
+    # Each reading is computed once, in its own projection; the strict check
+    # then only compares the result with its text.
+    read = texts.select(
+        "*",
+        expr(to_timestamp_ntz("_date_text")).alias("_ts"),
+        expr(boolean_of_word(normalized_word("_success_text"))).alias("_flag"),
+    )
+    ts = checked("_ts", "_date_text", "timestamp") if strict else "_ts"
+    flag = checked("_flag", "_success_text", "boolean") if strict else "_flag"
+    typed = read.select(
+        KEY, "mission_name", expr(ts).alias("launch_ts"), expr(flag).alias("success"),
         "launch_site", "site_key", "payload_count", MASS, DELAY,
     )
     return typed.select(
