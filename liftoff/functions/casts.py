@@ -56,11 +56,7 @@ def boolean_readable(text: str) -> str:
 
 def to_boolean_strict(text: str) -> str:
     """Like ``to_boolean`` but unreadable text fails the query."""
-    return (
-        f"(CASE WHEN {text} IS NULL THEN NULL"
-        f" WHEN {to_boolean(text)} IS NOT NULL THEN {to_boolean(text)}"
-        f" ELSE raise_error(concat('invalid input syntax for type boolean: ', {text})) END)"
-    )
+    return checked(to_boolean(text), text, "boolean")
 
 
 def is_true(text: str, strict: bool = False) -> str:
@@ -92,11 +88,7 @@ def timestamp_readable(text: str) -> str:
 
 def to_timestamp_ntz_strict(text: str) -> str:
     """Like ``to_timestamp_ntz`` but unreadable text fails the query."""
-    ts = to_timestamp_ntz(text)
-    return (
-        f"(CASE WHEN {text} IS NULL THEN NULL WHEN {ts} IS NOT NULL THEN {ts}"
-        f" ELSE raise_error(concat('invalid input syntax for type timestamp: ', {text})) END)"
-    )
+    return checked(to_timestamp_ntz(text), text, "timestamp")
 
 
 def iso_text(ts: str) -> str:

@@ -19,21 +19,24 @@ def read_landed_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-JSON_LINES_ORDER = ("landed_at", "source_file", "line_pos")
+JSON_LINES_ORDER = ("landed_at", "source_file", "block_start", "line_pos")
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Landed JSON Lines files as (landed_at, source_file, line_pos, body).
+    """Landed JSON Lines files as (landed_at, source_file, block_start, line_pos, body).
 
     Arrival order is ``JSON_LINES_ORDER``: the file's modification time, its
-    path, then an id that grows with the line's position in the file.  Pass it
-    as ``order`` to ingestion; no global numbering (and so no single-task
+    path, the byte offset of the split the line was read in, then an id that
+    grows with the line's position within that split.  (Splits of one large
+    file may be read in any order, so the offset comes before the id.)  Pass
+    it as ``order`` to ingestion; no global numbering (and so no single-task
     step) is needed.
     """
     configure_session(spark)
     return spark.read.text(path).select(
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("line_pos"),
         F.col("value").alias("body"),
     )

@@ -141,3 +141,22 @@ def test_poll_outcomes_per_url(spark):
         (v0, "http 503"): (1, 60.0, 60),
         (v1, "fetched"): (2, 30.0, 50), (v1, "no response"): (2, 50.0, 70),
     }
+
+
+def test_json_lines_order_follows_position_across_splits(spark, tmp_path):
+    from pyspark.sql import Window
+
+    landing = tmp_path / "big"
+    landing.mkdir()
+    (landing / "one.jsonl").write_text("".join(json.dumps({"id": f"k{i:05d}"}) + "\n" for i in range(20000)))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = read_json_lines(spark, str(landing))
+        assert lines.rdd.getNumPartitions() > 3
+        ranked = lines.select(
+            "body", F.row_number().over(Window.orderBy(*JSON_LINES_ORDER)).alias("pos"))
+        got = [r.body for r in ranked.orderBy("pos").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [json.dumps({"id": f"k{i:05d}"}) for i in range(20000)]
