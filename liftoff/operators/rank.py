@@ -40,20 +40,33 @@ def top_k_with_ties(df: DataFrame, value: str, k: int = 5, rank_col: str = "rank
 
 
 def rank_all(df: DataFrame, value: str, rank_col: str = "rank",
-             descending: bool = True, nulls_first: bool = True) -> DataFrame:
+             descending: bool = True, nulls_first: bool = True,
+             ranges: int | None = None) -> DataFrame:
     """Every row with its rank by ``value`` (NULLs tie with each other).
 
     Rows are counted per distinct value (partial aggregation first, so a value
-    shared by many rows is cheap), ranks are running sums over the distinct
-    values, and the ranks join back on the value.  Adaptive execution picks a
-    broadcast when the measured rank table is small and splits skewed values.
+    shared by many rows is cheap).  The rank of a value is one plus the rows of
+    all values ahead of it, a prefix sum computed without a single-task step:
+    distinct values are range-partitioned in rank order, each range's total is
+    summed (one row per range, so the offsets table is tiny), and running sums
+    within each range add to its offset.  The ranks then join back on the value.
     """
+    spark = df.sparkSession
+    if ranges is None:
+        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = _order(F.col(value), descending, nulls_first)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    ahead = Window.orderBy(_order(F.col(value), descending, nulls_first)).rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranks = counts.select(
+    ranged = counts.repartitionByRange(ranges, order).withColumn("_range", F.spark_partition_id())
+    totals = ranged.groupBy("_range").agg(F.sum("_n").alias("_total"))
+    offsets = totals.select(
+        "_range",
+        F.coalesce(F.sum("_total").over(Window.orderBy("_range").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = ranged.join(F.broadcast(offsets), "_range").select(
         F.col(value).alias("_rank_value"),
-        (F.lit(1) + F.coalesce(F.sum("_n").over(ahead), F.lit(0))).cast("long").alias(rank_col),
+        (F.lit(1) + F.col("_offset") + F.coalesce(F.sum("_n").over(within), F.lit(0)))
+        .cast("long").alias(rank_col),
     )
     joined = df.join(ranks, F.col(value).eqNullSafe(F.col("_rank_value")))
     return joined.drop("_rank_value")

@@ -75,3 +75,14 @@ def test_new_keys_compares_keys_exactly(spark):
     cands = spark.createDataFrame([("a",), ("A",), (" a",), ("b",)], "id string")
     stored = spark.createDataFrame([("a",), ("c",)], "id string")
     assert sorted(r.id for r in new_keys(cands, stored).collect()) == [" a", "A", "b"]
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 16])
+def test_rank_all_over_many_ranges(spark, ranges):
+    rnd = random.Random(ranges)
+    vals = [rnd.choice([None, *range(40)]) for _ in range(300)]
+    df = spark.createDataFrame(list(enumerate(vals)), "i int, v int").repartition(4)
+    got = {r.i: r.rank for r in rank_all(df, "v", ranges=ranges).collect()}
+    assert got == dict(enumerate(brute_rank(vals)))
+    asc = {r.i: r.rank for r in rank_all(df, "v", ranges=ranges, descending=False, nulls_first=False).collect()}
+    assert asc == dict(enumerate(brute_rank(vals, descending=False)))
