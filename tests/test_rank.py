@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -86,3 +87,14 @@ def test_rank_all_over_many_ranges(spark, ranges):
     assert got == dict(enumerate(brute_rank(vals)))
     asc = {r.i: r.rank for r in rank_all(df, "v", ranges=ranges, descending=False, nulls_first=False).collect()}
     assert asc == dict(enumerate(brute_rank(vals, descending=False)))
+
+
+def test_rank_all_has_no_window_over_all_values(spark):
+    df = spark.createDataFrame([(i, i % 7) for i in range(50)], "i int, v int")
+    plan = rank_all(df, "v")._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    # One window runs over the per-range totals (at most one row per range);
+    # the other is partitioned by range.
+    assert len(windows) == 2
+    assert any(re.search(r"\], \[_range#\d+\], \[", w) for w in windows)
+    assert "rangepartitioning" in plan.lower()

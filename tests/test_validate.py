@@ -111,3 +111,8 @@ def test_rejection_summary_counts_each_reason(spark):
     want = {reason: (len(rs), len({r[2] for r in rs}), min(r[1] for r in rs), max(r[1] for r in rs))
             for reason, rs in by_reason.items()}
     assert got == want
+
+
+def test_filtering_on_the_verdict_parses_each_body_once(classified):
+    plan = valid_documents(classified)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 1
