@@ -62,8 +62,13 @@ def reject_reason(doc: str, key: str = "id", required: Sequence[str] = DEFAULT_R
 
 
 def parse_documents(df: DataFrame, body: str = "body", doc: str = "doc") -> DataFrame:
-    """Add ``doc``: the body parsed as a VARIANT object, NULL when it is not one."""
-    return df.withColumn(doc, expr(parse_document(ident(body))))
+    """Add ``doc``: the body parsed as a VARIANT object, NULL when it is not one.
+
+    The parse is emitted by a generator (one row in, one row out), so a filter
+    on ``doc`` later in the plan stays above it instead of parsing again.
+    """
+    parsed = F.inline(F.array(F.struct(expr(parse_document(ident(body))).alias(doc))))
+    return df.select(*[c for c in df.columns if c != doc], parsed)
 
 
 def classify_documents(df: DataFrame, body: str = "body", key: str = "id",

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftoff.functions import expr, ident
+from liftoff.functions import expr
 from liftoff.functions.casts import boolean_readable, is_true, timestamp_readable, to_boolean, to_timestamp_ntz
-from liftoff.functions.jsonfields import array_length, field_text, key_text, parse_document
+from liftoff.functions.jsonfields import array_length, field_text, key_text
+from liftoff.operators.validate import parse_documents
 from liftoff.session import configure_session
 
 LANDED_COLUMNS = ("doc_seq", "landed_at", "source_file", "body")
@@ -46,7 +47,7 @@ def typed_document_fields(df: DataFrame, body: str = "body", key: str = "id") ->
     """One row per line: is_object, key, name, date and success as text, site as
     text and payload count (0 when absent, NULL when not an array).  All fields
     are NULL when the body is not a JSON object."""
-    parsed = df.withColumn("_doc", expr(parse_document(ident(body))))
+    parsed = parse_documents(df, body, "_doc")
     return parsed.select(
         *[c for c in df.columns if c != body],
         expr("_doc IS NOT NULL").alias("is_object"),
@@ -63,7 +64,7 @@ def typed_document_fields(df: DataFrame, body: str = "body", key: str = "id") ->
 def success_flags(df: DataFrame, body: str = "body") -> DataFrame:
     """For each JSON object: raw success text, its boolean, whether it was
     readable, and whether it is true."""
-    parsed = df.withColumn("_doc", expr(parse_document(ident(body)))).where("_doc IS NOT NULL")
+    parsed = parse_documents(df, body, "_doc").where("_doc IS NOT NULL")
     texts = parsed.select(*[c for c in df.columns if c != body],
                           expr(field_text("_doc", "success")).alias("raw_success"))
     return texts.select(
@@ -76,7 +77,7 @@ def success_flags(df: DataFrame, body: str = "body") -> DataFrame:
 
 def launch_dates(df: DataFrame, body: str = "body") -> DataFrame:
     """For each JSON object: raw date text, zoneless timestamp, year, readable."""
-    parsed = df.withColumn("_doc", expr(parse_document(ident(body)))).where("_doc IS NOT NULL")
+    parsed = parse_documents(df, body, "_doc").where("_doc IS NOT NULL")
     texts = parsed.select(*[c for c in df.columns if c != body],
                           expr(field_text("_doc", "date_utc")).alias("raw_date"))
     with_ts = texts.withColumn("launch_ts", expr(to_timestamp_ntz("raw_date")))
@@ -89,6 +90,6 @@ def launch_dates(df: DataFrame, body: str = "body") -> DataFrame:
 
 def payload_counts(df: DataFrame, body: str = "body") -> DataFrame:
     """For each JSON object: the payload count (0 absent, NULL unusable)."""
-    parsed = df.withColumn("_doc", expr(parse_document(ident(body)))).where("_doc IS NOT NULL")
+    parsed = parse_documents(df, body, "_doc").where("_doc IS NOT NULL")
     return parsed.select(*[c for c in df.columns if c != body],
                          expr(array_length("_doc", "payloads")).alias("payload_count"))
