@@ -30,21 +30,7 @@ from liftoff.operators.dedup import first_arrival_per_key, new_keys
 from liftoff.operators.enrich import to_stored_rows
 from liftoff.operators.store import LaunchStore
 from liftoff.operators.validate import DEFAULT_REQUIRED, classify_documents
-from liftoff.session import configure_session
-
-
-def spread_over_cores(documents: DataFrame) -> DataFrame:
-    """``documents`` spread over every core when it has fewer partitions than that.
-
-    Parsing is CPU-bound, and a small input read from a few Parquet row
-    groups would otherwise parse on a few cores.  Inputs of any size have
-    many more splits than the cluster has cores and are returned unchanged,
-    so no shuffle is added where the data is large.
-    """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.rdd.getNumPartitions() < cores:
-        return documents.repartition(cores)
-    return documents
+from liftoff.session import configure_session, spread_over_cores
 
 
 def new_run_id() -> str:

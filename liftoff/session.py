@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every plan in this package assumes.  They are runtime SQL settings,
 # so they can be applied to a session somebody else created.
@@ -66,3 +66,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/liftoff/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """``df`` spread over every core when it has fewer partitions than that.
+
+    Parsing is CPU-bound, and a small input read from a few Parquet row
+    groups would otherwise parse on a few cores.  Inputs of any size have
+    many more splits than the cluster has cores and are returned unchanged,
+    so no shuffle is added where the data is large.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
