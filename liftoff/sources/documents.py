@@ -93,3 +93,21 @@ def payload_counts(df: DataFrame, body: str = "body") -> DataFrame:
     parsed = parse_documents(df, body, "_doc").where("_doc IS NOT NULL")
     return parsed.select(*[c for c in df.columns if c != body],
                          expr(array_length("_doc", "payloads")).alias("payload_count"))
+
+
+WHOLE_FILE_ORDER = ("landed_at", "source_file")
+
+
+def read_json_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed files holding one JSON document each, as (landed_at, source_file, body).
+
+    Each file is one line of input, however many lines its text spans, as when
+    every fetch of an endpoint is saved to its own file.  Arrival order is
+    ``WHOLE_FILE_ORDER``: the file's modification time, then its path.
+    """
+    configure_session(spark)
+    return spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("value").alias("body"),
+    )

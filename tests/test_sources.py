@@ -160,3 +160,22 @@ def test_json_lines_order_follows_position_across_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == [json.dumps({"id": f"k{i:05d}"}) for i in range(20000)]
+
+
+def test_one_document_per_file(spark, tmp_path):
+    from liftoff.sources.documents import WHOLE_FILE_ORDER, read_json_files
+
+    landing = tmp_path / "fetches"
+    landing.mkdir()
+    (landing / "f1.json").write_text('{\n  "id": "k1",\n  "name": "first"\n}\n')
+    (landing / "f2.json").write_text('{"id": "k1", "name": "second"}')
+    (landing / "f3.json").write_text("<html>rate limited</html>")
+    for i, name in enumerate(["f1.json", "f2.json", "f3.json"]):
+        os.utime(landing / name, (1_900_000_000 + i, 1_900_000_000 + i))
+    docs = read_json_files(spark, str(landing))
+    assert docs.count() == 3
+    store = LaunchStore(spark, work_dir(spark, "whole"), table_name="t_whole")
+    store.ensure()
+    result = ingest_documents(docs, store, order=WHOLE_FILE_ORDER)
+    assert (result.inserted, result.duplicate, result.rejected) == (1, 1, 1)
+    assert json.loads(store.table().first().raw_data)["name"] == "first"
