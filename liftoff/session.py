@@ -49,13 +49,18 @@ def build_session(master: str = "local[*]", app_name: str = "liftoff", **conf: s
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a bare local session), a fresh folder is made and
-    set as the checkpoint folder, so every later call agrees on it.
+    When a local session has none, a fresh folder is made and set as the
+    checkpoint folder, so every later call agrees on it.  A cluster session
+    without one is an error: a folder on one machine is not shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir must name a folder shared by the cluster; "
+                "ingestion writes its intermediate results there")
         root = tempfile.mkdtemp(prefix="liftoff-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
