@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from liftoff.operators.store import LaunchStore
@@ -42,6 +43,36 @@ def landed_stream(spark: SparkSession, path: str, schema: StructType, fmt: str =
     return reader.load(path)
 
 
+def json_lines_stream(spark: SparkSession, path: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of landed JSON Lines files as (landed_at, source_file,
+    block_start, body), oldest files first.
+
+    Streams cannot number rows, so pass ``prepare=add_line_positions`` to
+    ``run_ingest_stream``: each micro-batch then gets ``line_pos`` and the
+    columns of ``liftoff.sources.documents.read_json_lines``, and
+    ``JSON_LINES_ORDER`` orders lines the same way.  Each file is read whole
+    within one micro-batch, and batches follow file modification time.
+    """
+    configure_session(spark)
+    reader = spark.readStream.format("text").option("latestFirst", "false")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(path).select(
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("body"),
+    )
+
+
+def add_line_positions(batch: DataFrame) -> DataFrame:
+    """A micro-batch of ``json_lines_stream`` with ``line_pos``: an id that
+    grows with the line's position within its file split."""
+    return batch.select("landed_at", "source_file", "block_start",
+                        F.monotonically_increasing_id().alias("line_pos"), "body")
+
+
 @dataclass
 class StreamRun:
     """What one start of the stream did: one ingest result per micro-batch."""
@@ -65,12 +96,15 @@ class StreamRun:
 def run_ingest_stream(stream: DataFrame, store: LaunchStore, checkpoint: str, *,
                       run_time: dt.datetime | str | None = None,
                       order: Sequence[str] = ("doc_seq",), max_batches: int | None = None,
-                      query_name: str | None = None, **ingest_options) -> StreamRun:
+                      query_name: str | None = None,
+                      prepare: Callable[[DataFrame], DataFrame] | None = None,
+                      **ingest_options) -> StreamRun:
     """Run the ingest stream until it has caught up (or ``max_batches`` batches
     are done), then stop and refresh readers of the table.
 
     Each micro-batch's run id is derived from the checkpoint's batch id, so a
     replayed batch replaces its own outcome record instead of adding one.
+    ``prepare``, when given, shapes each micro-batch before it is ingested.
     """
     run = StreamRun()
     lock = threading.Lock()
@@ -82,6 +116,8 @@ def run_ingest_stream(stream: DataFrame, store: LaunchStore, checkpoint: str, *,
                 raise BatchBudgetReached(f"batch budget of {max_batches} used")
         session = configure_session(batch.sparkSession)
         batch_store = LaunchStore(session, store.root, store.table_name, store.view_name)
+        if prepare is not None:
+            batch = prepare(batch)
         result = ingest_documents(batch, batch_store, run_time=run_time,
                                   run_id=f"s{tag}-{batch_id:010d}", order=order,
                                   **ingest_options)
