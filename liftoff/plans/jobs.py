@@ -32,7 +32,8 @@ from liftoff.operators.validate import (
 from liftoff.plans import reports
 from liftoff.plans.fields import extract_json_fields as _extract_json_fields
 from liftoff.plans.fields import launch_fields, launch_site_values
-from liftoff.plans.ingest import ingest_documents, ingest_in_runs, run_pipeline
+from liftoff.plans.ingest import ingest_documents, ingest_in_runs, run_pipeline, run_progress
+from liftoff.plans.quality import field_quality
 from liftoff.plans.suite import export_report_suite
 from liftoff.schema import MASS, STORED_COLUMNS
 from liftoff.session import configure_session, work_dir
@@ -214,6 +215,14 @@ def replay_ingest_restarts(spark: SparkSession, tables_dir: str, runs_per_call:
     return store.table()
 
 
+def ingest_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines ingested as daily runs by landing day, then the store's run
+    records read back: per run, inserted, duplicate and rejected counts."""
+    store = scratch_store(spark, tables_dir, "history")
+    ingest_in_runs(landed(spark, tables_dir), store, "to_date(landed_at)")
+    return run_progress(store).select("run", "inserted", "duplicate", "rejected", "batch_run_id")
+
+
 def poll_latest_launch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return poll_documents(polls(spark, tables_dir)).select(
         "poll_id", "polled_at", "fetched", "id", "failure")
@@ -316,3 +325,9 @@ def delay_by_year_after_ingest(spark: SparkSession, tables_dir: str) -> DataFram
 def site_utilization_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = _after_ingest(spark, tables_dir, "sites")
     return reports.launch_site_utilization(launch_fields(table, strict=False))
+
+
+def stored_table_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report field, how many stored documents hold it readably, as JSON
+    null, not at all or unreadably: the values that would stop a strict report."""
+    return field_quality(stored(spark, tables_dir))
