@@ -202,7 +202,9 @@ def ingest_in_runs(documents: DataFrame, store: LaunchStore, run_of: str, *,
     again adds nothing.  Up to ``max_runs`` runs are done per call, together in
     one pass: ordering arrivals by (run, arrival) makes that pass store exactly
     what the runs one after another would, and per-run counts are recorded.
-    Returns the per-run counts of this call (None when nothing was left).
+    Every line needs a run: a NULL run raises ``ValueError`` instead of
+    leaving the line out.  Returns the per-run counts of this call (None when
+    nothing was left).
     """
     spark = store.spark
     progress_path = f"{store.root}/progress/{source}"
@@ -210,12 +212,20 @@ def ingest_in_runs(documents: DataFrame, store: LaunchStore, run_of: str, *,
     last_done = None
     if _path_has_data(spark, progress_path):
         last_done = spark.read.parquet(progress_path).agg(F.max("run")).first()[0]
-    remaining = with_run if last_done is None else with_run.where(F.col("_run") > last_done)
     if max_runs is not None:
+        remaining = with_run if last_done is None else with_run.where(F.col("_run") > last_done)
         cut = (remaining.select("_run").distinct().orderBy("_run").limit(max_runs)
                .agg(F.max("_run")).first()[0])
+        unplaced = with_run.where(F.col("_run").isNull()).limit(1).count()
     else:
-        cut = remaining.agg(F.max("_run")).first()[0]
+        cut, unplaced = with_run.agg(
+            F.max("_run"), F.count_if(F.col("_run").isNull())).first()
+        remaining = with_run if last_done is None else with_run.where(F.col("_run") > last_done)
+    if unplaced:
+        # A line without a run would never be ingested; refuse rather than drop it.
+        raise ValueError(f"run expression {run_of!r} is NULL for some lines")
+    if cut is not None and last_done is not None and cut <= last_done:
+        cut = None
     if cut is None:
         return None
     chunk = remaining.where(F.col("_run") <= cut)

@@ -220,7 +220,8 @@ def ingest_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     records read back: per run, inserted, duplicate and rejected counts."""
     store = scratch_store(spark, tables_dir, "history")
     ingest_in_runs(landed(spark, tables_dir), store, "to_date(landed_at)")
-    return run_progress(store).select("run", "inserted", "duplicate", "rejected", "batch_run_id")
+    return (run_progress(store).select("run", "inserted", "duplicate", "rejected", "batch_run_id")
+            .orderBy("run"))
 
 
 def poll_latest_launch(spark: SparkSession, tables_dir: str) -> DataFrame:
