@@ -46,13 +46,17 @@ def constant_model(rate: float) -> LinearModel:
     return LinearModel(np.zeros(1 << BITS, np.float32), 0.0, float(np.log(rate / (1 - rate))))
 
 
-def log_count_ratios(rows: list[np.ndarray], labels: np.ndarray, least: int) -> np.ndarray:
-    """Log ratio of each feature's share in class 1 to its share in class 0; 0 if rarer than ``least``."""
+def log_count_ratios(rows: list[np.ndarray], labels: np.ndarray, least: int, strength: float) -> np.ndarray:
+    """Log ratio of each feature's share in class 1 to its share in class 0.
+
+    It is 0 for features in fewer than ``least`` texts, and for those weaker
+    than ``strength``: in a long text their sheer number would drown the rest.
+    """
     counts = np.ones((2, 1 << BITS))
     for row, label in zip(rows, labels):
         counts[int(label), row] += 1
     ratios = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
-    ratios[counts.sum(axis=0) < least + 2] = 0
+    ratios[(counts.sum(axis=0) < least + 2) | (np.abs(ratios) < strength)] = 0
     return ratios
 
 
@@ -98,7 +102,7 @@ def logistic_curve(margins: np.ndarray, labels: np.ndarray, importance: np.ndarr
 
 
 def fit(texts: list[str], labels: np.ndarray, rate: float, features: Features,
-        least: int = 5, cost: float = 0.1, epochs: int = 10) -> LinearModel:
+        least: int = 3, strength: float = 1.5, cost: float = 0.1, epochs: int = 10) -> LinearModel:
     """A model of label 1, which a share ``rate`` of all labelled texts carries.
 
     A fifth of the texts is kept out of the fit to set the probability curve.
@@ -109,7 +113,7 @@ def fit(texts: list[str], labels: np.ndarray, rate: float, features: Features,
     rows = [np.unique(features(text)) for text in texts]
     kept_out = np.arange(len(rows)) % 5 == 4
     chosen = np.flatnonzero(~kept_out)
-    ratios = log_count_ratios([rows[i] for i in chosen], labels[chosen], least)
+    ratios = log_count_ratios([rows[i] for i in chosen], labels[chosen], least, strength)
     used = np.flatnonzero(ratios)
     place = np.zeros(1 << BITS, dtype=np.int64)
     place[used] = np.arange(len(used))

@@ -1,6 +1,6 @@
 """Toxicity scores by a linear classifier over character n-grams.
 
-The indicators of the n-grams of 3 to 5 lower-cased characters are scaled by
+The indicators of the n-grams of 4, 6 and 8 lower-cased characters are scaled by
 their naive Bayes log-count ratios (see ``linear``).  Null and empty texts have
 no n-grams and get the score of the bare model.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from liftoff.llm.common import read_documents
 from liftoff.llm.linear import BITS, LinearModel, fit_on_labels, score_texts
 
-LENGTHS = (3, 4, 5)
+LENGTHS = (4, 6, 8)
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
