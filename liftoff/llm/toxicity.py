@@ -8,6 +8,7 @@ no n-grams and get the score of the bare model.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, **settings) -> LinearModel:
     return fit_on_labels(docs, labels, "toxic", character_ngrams, **settings)
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the rows that a model fitted on ``labels`` finds toxic; all columns stay."""
+    shared = docs.sparkSession.sparkContext.broadcast(fit_toxicity(docs, labels))
+
+    @F.pandas_udf("boolean")
+    def is_toxic(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: shared.value.score(character_ngrams(text or "")) >= 0.5).astype(bool)
+
+    return docs.where(~is_toxic("text"))
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document; a fifth of the labels is held out."""
     docs = read_documents(spark, tables_dir)
