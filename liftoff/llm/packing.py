@@ -22,7 +22,7 @@ import re
 import unicodedata
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -36,18 +36,37 @@ from liftoff.llm.common import landed, read_documents
 
 CAPACITY = 2048
 SEPARATOR = (0).to_bytes(4, "little")
-REMEMBERED_WORDS = 400_000
-#: Parts of a text that never share a token: runs of letters, runs of signs, single digits.
+REMEMBERED_WORDS = 1_000_000
+#: Parts of a word that never share a token: runs of letters, runs of signs, single digits.
 PARTS = re.compile(r"[^\W\d_]+|(?:[^\s\w]|_)+|\d|\w")
+#: Words with these characters are not cut into parts: an apostrophe joins letters, the lower case
+#: of the capital letters depends on their place, and Python takes the control codes for white space.
+WHOLE = re.compile("['\u03a3\u0130\x1c-\x1f]")
+
+
+#: Byte-level models write each byte as one printable character: itself, or one from 256 on.
+BYTE_CHARACTERS = {
+    byte: 256 + at for at, byte in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b != 173))}
+
+
+class Remembered(dict):
+    """A dictionary that works out what it lacks and keeps it."""
+
+    def __init__(self, work_out: Callable[[str], bytes]):
+        super().__init__()
+        self.work_out = work_out
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.work_out(key)
+        return value
 
 
 class WordEncoder:
     """Token ids of whole texts by a word-level BPE file, remembering words it has seen.
 
-    The tokenizer lower-cases, drops white space and marks the last token of
-    each word, so unseen words are encoded together in one call and cut apart
-    at those marks.  Texts that hold an apostrophe or a character whose lower
-    case depends on its place go to the tokenizer as they are.
+    The tokenizer lower-cases, drops white space and encodes runs of letters,
+    signs and single digits apart, so a text's ids are those of its words and a
+    word's ids are those of its parts.
     """
 
     def __init__(self, path: str):
@@ -55,37 +74,32 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        vocab = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.ends = np.zeros(max(vocab.values()) + 1, bool)
-        self.ends[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
-        self.words: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-
-    def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 20_000):
-            some = words[at:at + 20_000]
-            ids = self._ids(" ".join(some))
-            cuts = np.flatnonzero(self.ends[ids]) + 1
-            if len(cuts) == len(some):
-                data, cuts = ids.tobytes(), [0, *(4 * cuts).tolist()]
-                self.words.update(zip(some, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
-            else:
-                self.words.update((w, self._ids(w).tobytes()) for w in some)
+        self.model = self.tokenizer.model
+        self.words, self.parts = Remembered(self._word), Remembered(self._part)
+
+    def _whole(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return b"".join(i.to_bytes(4, "little") for i in ids)
+
+    def _part(self, part: str) -> bytes:
+        if part[0].isalnum() and not (part.isalpha() or part.isdecimal()):
+            return self._whole(part)  # letters with other numbers, such as small raised ones
+        written = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(written)])
+
+    def _word(self, word: str) -> bytes:
+        if WHOLE.search(word):
+            return self._whole(word)
+        if not word.isascii():
+            word = unicodedata.normalize("NFC", word)
+        return b"".join(map(self.parts.__getitem__, PARTS.findall(word.lower())))
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        if "'" in text or "Σ" in text or "İ" in text:
-            return self._ids(text).tobytes()
-        if not unicodedata.is_normalized("NFC", text):
-            text = unicodedata.normalize("NFC", text)
-        words = PARTS.findall(text.lower())
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-        if missing := [word for word in set(words) if word not in self.words]:
-            self._learn(missing)
-        return b"".join(map(self.words.__getitem__, words))
+            self.parts.clear()
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
