@@ -30,7 +30,7 @@ from liftoff.llm.common import read_documents
 #: Splits a text into the words that are encoded separately.
 SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
 
 ENCODE = """
 WITH RECURSIVE state(word, tokens) USING KEY (word) AS (
@@ -50,7 +50,7 @@ SELECT tokens FROM state ORDER BY word
 """
 
 DECODE = """
-SELECT string_agg(bytes, '' ORDER BY place) AS bytes
+SELECT array_to_string(list(bytes ORDER BY place), '') AS bytes
 FROM (SELECT text, unnest(ids) AS id, generate_subscripts(ids, 1) AS place FROM texts)
 JOIN vocabulary USING (id)
 GROUP BY text ORDER BY text
@@ -97,11 +97,16 @@ class ByteCodec:
         split = [SPLIT.findall(text) for text in texts]
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-        if missing := [word for word in {word for words in split for word in words} if word not in self.words]:
-            self._learn(missing)
-        ids = [b"".join(map(self.words.__getitem__, words)) for words in split]
-        ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))
+        found = [list(map(self.words.get, words)) for words in split]
+        gaps = [[i for i, known in enumerate(ids) if known is None] for ids in found]
+        if unseen := {words[i] for words, missing in zip(split, gaps) for i in missing}:
+            self._learn(list(unseen))
+        for words, ids, missing in zip(split, found, gaps):
+            for i in missing:
+                ids[i] = self.words[words[i]]
+        joined = list(map(b"".join, found))
+        ends = np.cumsum([0, *(len(i) // 4 for i in joined)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(joined), np.int32))
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
         """The bytes of each list of ids."""

@@ -146,9 +146,24 @@ def _lists(firsts: DataFrame, boundary: int, percent: int) -> DataFrame:
                            "max(node) OVER (PARTITION BY key) AS last").where("hub <> last").drop("last")
 
 
-def _links(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _plausible(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose first shingles already rule the similarity out.
+
+    A common shingle is among the first ones of both sets, or behind those of
+    the set whose first ones end earlier in the global order.  So the first
+    ones must share what the rest cannot make up for.
+    """
+    side = {name: firsts.select(F.col("doc_id").alias(name), F.col("size").alias(f"size_{name}"),
+                                F.col("first").alias(f"first_{name}")) for name in "ab"}
+    least = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
+    rest = F.greatest(*(F.col(f"size_{name}") - F.size(f"first_{name}") for name in "ab"))
+    return pairs.join(side["a"], "a").join(side["b"], "b").where(
+        F.size(F.array_intersect("first_a", "first_b")) >= least - rest).select("a", "b")
+
+
+def _links(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of documents that are as similar as asked."""
-    pairs = landed(pairs.distinct(), "pairs")
+    pairs = landed(_plausible(pairs.distinct(), firsts, percent), "pairs")
     ids = landed(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
     few = ids.count() <= BROADCAST_IDS
     texts = docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
@@ -191,7 +206,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     lists = landed(_lists(firsts, _boundary(firsts, percent), percent), "lists")
 
     links = _links(lists.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")),
-                   docs, words, percent)
+                   firsts, docs, words, percent)
     labels = connected_components(links)
     known = landed(lists.join(labels, "node", "left").select(
         "key", "node", "size", "hub", F.coalesce("component", "node").alias("component")), "labelled-lists")
@@ -199,7 +214,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     across = one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.node") < F.col("other.node"))
                       & (F.col("one.component") != F.col("other.component")) & (F.col("one.node") != F.col("one.hub"))
                       & (100 * F.least("one.size", "other.size") >= percent * F.greatest("one.size", "other.size")))
-    more = _links(across.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")), docs, words, percent)
+    more = _links(across.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")), firsts, docs,
+                  words, percent)
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 
