@@ -98,7 +98,8 @@ def repeated_runs(docs: DataFrame, lines: int = 2, window: int = 2) -> DataFrame
 
 def without_repeated_runs(docs: DataFrame, lines: int = 2, window: int = 2) -> DataFrame:
     """``doc_id``, ``text`` without its repeated runs, and how many lines it had and lost."""
-    runs = repeated_runs(docs, lines, window).withColumnRenamed("doc_id", "_id")
+    # Sorted and merged at every size, so that its cost grows with the input and not by leaps.
+    runs = repeated_runs(docs, lines, window).withColumnRenamed("doc_id", "_id").hint("merge")
     joined = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).join(
         runs, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "runs")
     blank = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_lines", pa.int64()), ("n_removed", pa.int64())])

@@ -110,12 +110,12 @@ def fit(texts: list[str], labels: np.ndarray, rate: float, features: Features,
     """
     if len(set(labels.tolist())) < 2:
         return constant_model(rate)
-    rows = [np.unique(features(text)) for text in texts]
+    rows = [np.unique(features(text)).astype(np.int32) for text in texts]
     kept_out = np.arange(len(rows)) % 5 == 4
     chosen = np.flatnonzero(~kept_out)
     ratios = log_count_ratios([rows[i] for i in chosen], labels[chosen], least, strength)
     used = np.flatnonzero(ratios)
-    place = np.zeros(1 << BITS, dtype=np.int64)
+    place = np.zeros(1 << BITS, dtype=np.int32)
     place[used] = np.arange(len(used))
     rows = [place[row[ratios[row] != 0]] for row in rows]
     values = ratios[used]
