@@ -35,6 +35,7 @@ from liftoff.llm.components import connected_components
 from liftoff.llm.hashing import LOWER, mix, ngram_hashes, word_hashes
 
 CELL_BITS = 18  # the table of shingle counts has 2**18 cells, whatever the input
+SKETCH_BITS = 4096
 LARGEST_BOUNDARY = 64
 BROADCAST_IDS = 1_000_000
 
@@ -96,26 +97,30 @@ def _cell_counts(described: DataFrame) -> np.ndarray:
 
 
 def _first_shingles(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``size``, the ``first`` shingles in the global order and the entries of their lists."""
+    """``doc_id``, ``size``, the ``first`` shingles in the global order, their list entries and a sketch."""
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
         usual = np.median(counts)
         for batch in batches:
-            sizes, firsts, entries = [], [], []
+            sizes, firsts, entries, sketches = [], [], [], []
             for text in batch["text"]:
                 shingles = shingle_set(text.as_py(), words)
                 often = counts[_cells(shingles)]
                 order = np.lexsort((shingles, often))[:_prefix(len(shingles), percent, 2)]
                 sizes.append(len(shingles))
                 firsts.append(shingles[order].view(np.int64))
+                bits = np.zeros(SKETCH_BITS, dtype=bool)
+                bits[(shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64)] = True
+                sketches.append(np.packbits(bits).tobytes())
                 entries.append(float(np.maximum(often[order] - usual, 1).sum()))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(firsts, pa.list_(pa.int64())),
-                 pa.array(entries, pa.float64())], names=["doc_id", "size", "first", "entries"])
+                 pa.array(entries, pa.float64()), pa.array(sketches, pa.binary())],
+                names=["doc_id", "size", "first", "entries", "sketch"])
 
-    return docs.mapInArrow(run, "doc_id long, size long, first array<long>, entries double")
+    return docs.mapInArrow(run, "doc_id long, size long, first array<long>, entries double, sketch binary")
 
 
 def _boundary(firsts: DataFrame, percent: int) -> int:
@@ -147,18 +152,25 @@ def _lists(firsts: DataFrame, boundary: int, percent: int) -> DataFrame:
 
 
 def _plausible(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` without those whose first shingles already rule the similarity out.
+    """``pairs`` without those whose sketches already rule the similarity out.
 
-    A common shingle is among the first ones of both sets, or behind those of
-    the set whose first ones end earlier in the global order.  So the first
-    ones must share what the rest cannot make up for.
+    Every bit that only one sketch has stands for a shingle, at least, that only
+    that set has, which bounds what both can share.
     """
-    side = {name: firsts.select(F.col("doc_id").alias(name), F.col("size").alias(f"size_{name}"),
-                                F.col("first").alias(f"first_{name}")) for name in "ab"}
-    least = F.ceil(percent * (F.col("size_a") + F.col("size_b")) / (100 + percent))
-    rest = F.greatest(*(F.col(f"size_{name}") - F.size(f"first_{name}") for name in "ab"))
-    return pairs.join(side["a"], "a").join(side["b"], "b").where(
-        F.size(F.array_intersect("first_a", "first_b")) >= least - rest).select("a", "b")
+    one, other = (firsts.select(F.col("doc_id").alias(name), F.col("size").alias(f"size_{name}"),
+                                F.col("sketch").alias(f"sketch_{name}")) for name in "ab")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for n, m, *sketches in zip(batch["size_a"].to_pylist(), batch["size_b"].to_pylist(),
+                                       batch["sketch_a"], batch["sketch_b"]):
+                x, y = (np.frombuffer(sketch.as_buffer(), np.uint64) for sketch in sketches)
+                shared = min(n - int(np.bitwise_count(x & ~y).sum()), m - int(np.bitwise_count(y & ~x).sum()))
+                keep.append(100 * shared >= percent * (n + m - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return pairs.join(one, "a").join(other, "b").mapInArrow(run, "a long, b long")
 
 
 def _links(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:

@@ -228,15 +228,23 @@ def _merge(runs: DataFrame, length: int) -> DataFrame:
             yield runs
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = []
+        found, merged = [], []
+
+        def judge() -> None:
+            for (_, _, (left, doc_id, first, last, copies)), row in zip(merged, repeated_windows(merged, length)):
+                if copies == 1:  # the windows of copies are known to repeat
+                    starts = row[:len(left) + 1][::-1][:last - first + 1]
+                    edges = np.flatnonzero(np.diff(np.r_[False, starts, False].astype(np.int8)))
+                    found.extend((doc_id, first + int(a), first + int(b) - 1) for a, b in edges.reshape(-1, 2))
+            merged.clear()
+
         for runs in groups(batches):
-            merged = list(LoserTree(runs))
-            if len(merged) > 1:
-                for (_, _, (left, doc_id, first, last, copies)), row in zip(merged, repeated_windows(merged, length)):
-                    if copies == 1:  # the windows of copies are known to repeat
-                        starts = row[:len(left) + 1][::-1][:last - first + 1]
-                        edges = np.flatnonzero(np.diff(np.r_[False, starts, False].astype(np.int8)))
-                        found += [(doc_id, first + int(a), first + int(b) - 1) for a, b in edges.reshape(-1, 2)]
+            # The first suffix of a group shares nothing with the one before, so groups can be judged together.
+            merged += LoserTree(runs)
+            if len(merged) > 5000:
+                judge()
+        if merged:
+            judge()
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], [], []))], names=["doc_id", "first", "last"])
 
