@@ -29,12 +29,16 @@ def json_path(name: str) -> str:
 def parse_document(body: str) -> str:
     """The body as a VARIANT when it is one JSON object, else NULL.
 
-    Empty, blank, truncated, single-quoted or non-object text gives NULL.  The
-    trimmed text must start with ``{`` and end with ``}``: the variant parser
-    would otherwise accept trailing text after a complete object.
+    Empty, blank, truncated, single-quoted or non-object text gives NULL, and so
+    does anything after the object.  The body is parsed once, as the first of two
+    array elements: with trailing text the array is unreadable or has another
+    shape, while a parser given the body alone would accept it.
     """
     trimmed = f"trim(BOTH {_JSON_SPACE} FROM {body})"
-    return f"(CASE WHEN {trimmed} LIKE '{{%}}' THEN try_parse_json({body}) END)"
+    return (
+        f"(CASE WHEN {trimmed} LIKE '{{%}}' THEN transform(array(try_parse_json(concat('[', {body}, ',0]'))),"
+        " a -> CASE WHEN try_variant_get(a, '$[1]', 'string') = '0' AND try_variant_get(a, '$[2]', 'variant') IS NULL"
+        " THEN try_variant_get(a, '$[0]', 'variant') END)[0] END)")
 
 
 def field(doc: str, name: str) -> str:

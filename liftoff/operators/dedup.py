@@ -49,5 +49,10 @@ def first_arrival_per_key(df: DataFrame, key: str = "id",
 
 
 def new_keys(candidates: DataFrame, stored: DataFrame, key: str = "id") -> DataFrame:
-    """Rows of ``candidates`` whose key equals no stored key exactly."""
-    return candidates.join(stored.select(key), on=key, how="left_anti")
+    """Rows of ``candidates`` whose key equals no stored key exactly.
+
+    The stored keys are first reduced to those among the candidates.  A small
+    batch is broadcast for that, so the stored side is scanned and not shuffled.
+    """
+    known = stored.select(key).join(candidates.select(key), on=key, how="left_semi")
+    return candidates.join(known, on=key, how="left_anti")

@@ -61,7 +61,12 @@ class LaunchStore:
             f"CREATE TABLE IF NOT EXISTS {ident(self.table_name)} ({STORED_DDL})"
             f" USING parquet LOCATION '{self.table_path}'")
         if initial_rows is not None and self.table().isEmpty():
-            self._write(initial_rows)
+            try:
+                self._write(initial_rows)
+            except Exception:
+                # An empty table left behind would look complete to the next call.
+                self.spark.sql(f"DROP TABLE {ident(self.table_name)}")
+                raise
         return True
 
     def table(self) -> DataFrame:

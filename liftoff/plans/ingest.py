@@ -23,7 +23,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from liftoff.operators.dedup import first_arrival_per_key, new_keys
@@ -118,7 +118,13 @@ def ingest_documents(documents: DataFrame, store: LaunchStore, *,
     run_id = run_id or new_run_id()
     order = tuple(order)
     keep = [c for c in keep_rejected if c in documents.columns and c not in order and c != key]
-    classified = classify_documents(spread_over_cores(documents), body, key, required, count_field)
+    # Arrival columns may be numbered while reading, and differ from scan to scan.
+    # All steps therefore use one written copy of the lines.
+    used = [c for c in documents.columns if c in (*order, *keep, body)]
+    landed = f"{_lines_path(store, source)}-landed"
+    _write_run(spread_over_cores(documents.select(used)), landed, run_id)
+    documents = _read_run(store, landed, run_id)
+    classified = classify_documents(documents, body, key, required, count_field)
 
     # Step 1: the per-line record, narrow except for rejected lines.
     lines = classified.select(
@@ -138,12 +144,15 @@ def ingest_documents(documents: DataFrame, store: LaunchStore, *,
     rows = to_stored_rows(
         classify_documents(chosen, body, key, required, count_field).where("reject_reason IS NULL"),
         run_time=run_time, key=key, seed=seed, count_field=count_field)
-    store.append(rows)
+    appended = Observation()
+    store.append(rows.observe(appended, F.count(F.lit(1)).alias("n")))
 
     counts = lines.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected")).first()
     n_inserted = inserted.count()
+    if appended.get["n"] != n_inserted:
+        raise RuntimeError(f"run {run_id} chose {n_inserted} new lines but stored {appended.get['n']}")
     return IngestResult(run_id=run_id, inserted=n_inserted,
                         duplicate=counts["n"] - counts["rejected"] - n_inserted,
                         rejected=counts["rejected"], store=store, source=source,

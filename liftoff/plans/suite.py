@@ -91,10 +91,12 @@ def export_report_suite(stored: DataFrame, out_dir: str, strict: bool = True, k:
         try:
             # Report results are small; one file keeps their order on disk.
             (formatted(report).coalesce(1).write.mode("overwrite")
-             .options(sep="\t", header=True, emptyValue="").csv(folder))
+             .options(sep="\t", header=True, emptyValue="",
+                      ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(folder))
         except Exception as err:
             failed, error = title, err
-            if raise_on_failure:
+            # Without strict reading no value can fail a report, so the storage did.
+            if raise_on_failure or not strict:
                 raise
             break
         folders[title] = folder

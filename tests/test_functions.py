@@ -219,3 +219,13 @@ def test_mass_and_delay_ranges(spark):
         assert 2000 * r["n"] <= r["m"] <= 6000 * r["n"]
         assert 0 <= r["d"] <= 120
         assert round(r["m"], 2) == r["m"] and round(r["d"], 2) == r["d"]
+
+
+def test_text_after_an_object_makes_a_body_unreadable(spark):
+    from liftoff.functions.jsonfields import field_text, parse_document
+
+    bodies = ['{"id":"a"}', ' {"id":"a"}\n', '{"id":"a"}{"id":"b"}', '{"id":"a"} x}', '{"id":"a"},{"id":"b"}',
+              '{"id":"a"}] {}', "[1]"]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "n int, body string").selectExpr(
+        "n", f"{field_text(parse_document('body'), 'id')} AS id").collect()
+    assert [r.id for r in sorted(rows)] == ["a", "a", None, None, None, None, None]

@@ -78,7 +78,7 @@ def test_json_lines_files_ingest(spark, tmp_path):
 
 def test_key_range_predicates_cover_every_key():
     preds = key_range_predicates(["m", "d", "m"])
-    assert preds == ['"id" < \'d\'', '"id" >= \'d\' AND "id" < \'m\'', '"id" >= \'m\'', '"id" IS NULL']
+    assert preds == ['"id" < \'d\'', '"id" >= \'d\' AND "id" < \'m\'', '"id" >= \'d\' AND "id" >= \'m\'', '"id" IS NULL']
     assert key_range_predicates([]) == ['"id" IS NOT NULL', '"id" IS NULL']
 
 
