@@ -208,7 +208,9 @@ def ingest_in_runs(documents: DataFrame, store: LaunchStore, run_of: str, *,
     ``to_date(landed_at)`` for daily runs); runs are taken in ascending order.
     Runs already recorded in the store's progress log are skipped, so a call
     after a stop resumes where the previous one ended and a finished run done
-    again adds nothing.  Up to ``max_runs`` runs are done per call, together in
+    again adds nothing.  A run that has more lines than were recorded for it has
+    late ones and is done again, which adds only the keys still missing.  Runs
+    are ordered by the value of ``run_of``, so numbers count as numbers.  Up to ``max_runs`` runs are done per call, together in
     one pass: ordering arrivals by (run, arrival) makes that pass store exactly
     what the runs one after another would, and per-run counts are recorded.
     Every line needs a run: a NULL run raises ``ValueError`` instead of
@@ -217,29 +219,23 @@ def ingest_in_runs(documents: DataFrame, store: LaunchStore, run_of: str, *,
     """
     spark = store.spark
     progress_path = f"{store.root}/progress/{source}"
-    with_run = documents.withColumn("_run", F.expr(run_of).cast("string"))
-    last_done = None
-    if _path_has_data(spark, progress_path):
-        last_done = spark.read.parquet(progress_path).agg(F.max("run")).first()[0]
-    if max_runs is not None:
-        remaining = with_run if last_done is None else with_run.where(F.col("_run") > last_done)
-        cut = (remaining.select("_run").distinct().orderBy("_run").limit(max_runs)
-               .agg(F.max("_run")).first()[0])
-        unplaced = with_run.where(F.col("_run").isNull()).limit(1).count()
-    else:
-        cut, unplaced = with_run.agg(
-            F.max("_run"), F.count_if(F.col("_run").isNull())).first()
-        remaining = with_run if last_done is None else with_run.where(F.col("_run") > last_done)
-    if unplaced:
+    with_run = documents.withColumn("_run", F.expr(run_of))
+    runs = with_run.groupBy("_run").agg(F.count(F.lit(1)).alias("lines")).withColumn(
+        "run", F.col("_run").cast("string"))
+    if not runs.where("_run IS NULL").isEmpty():
         # A line without a run would never be ingested; refuse rather than drop it.
         raise ValueError(f"run expression {run_of!r} is NULL for some lines")
-    if cut is not None and last_done is not None and cut <= last_done:
-        cut = None
-    if cut is None:
+    if _path_has_data(spark, progress_path):
+        recorded = spark.read.parquet(progress_path).groupBy("run").agg(
+            F.max(F.expr("inserted + duplicate + rejected")).alias("recorded"))
+        runs = runs.join(recorded, "run", "left").where("recorded IS NULL OR lines > recorded")
+    if max_runs is not None:
+        runs = runs.orderBy("_run").limit(max_runs)
+    if runs.isEmpty():
         return None
-    chunk = remaining.where(F.col("_run") <= cut)
+    chunk = with_run.join(runs.select("_run"), "_run", "left_semi")
     result = ingest_documents(chunk, store, order=("_run", *order), source=source, **ingest_options)
-    per_run = result.outcomes().groupBy(F.col("_run").alias("run")).agg(
+    per_run = result.outcomes().groupBy(F.col("_run").cast("string").alias("run")).agg(
         F.count_if(F.col("status") == "inserted").alias("inserted"),
         F.count_if(F.col("status") == "duplicate").alias("duplicate"),
         F.count_if(F.col("status") == "rejected").alias("rejected"),
