@@ -11,8 +11,11 @@ single shingles.  The boundary between both is the size at which the rows
 enumerated and the list entries scanned are fewest in total.
 
 A list does not compare all with all.  First every member is compared with the
-list's smallest document; members that this joins into one component need no
-comparison any more, and only pairs across components remain.
+list's hub, the document with the most widespread shingles: among edited copies
+of one text it is the one closest to all others.  Members that this joins into
+the hub's component need no comparison with each other any more.  The place of
+a shared shingle in both sets bounds what the sets can share in all, which rules
+out most of the pairs that remain.
 
 Rules: words are lower-cased (A to Z only) and separated by ASCII white space.
 A text with fewer words than a shingle has is one shingle; a text without
@@ -97,19 +100,23 @@ def _cell_counts(described: DataFrame) -> np.ndarray:
 
 
 def _first_shingles(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``size``, the ``first`` shingles in the global order, their list entries and a sketch."""
+    """``doc_id``, ``size``, the ``first`` shingles in the global order, their list entries and a sketch.
+
+    ``spread`` tells how widespread the shingles of the whole set are.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
         usual = np.median(counts)
         for batch in batches:
-            sizes, firsts, entries, sketches = [], [], [], []
+            sizes, firsts, entries, sketches, spread = [], [], [], [], []
             for text in batch["text"]:
                 shingles = shingle_set(text.as_py(), words)
                 often = counts[_cells(shingles)]
                 order = np.lexsort((shingles, often))[:_prefix(len(shingles), percent, 2)]
                 sizes.append(len(shingles))
+                spread.append(float(np.log2(often).mean()) if len(often) else 0.0)
                 firsts.append(shingles[order].view(np.int64))
                 bits = np.zeros(SKETCH_BITS, dtype=bool)
                 bits[(shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64)] = True
@@ -117,10 +124,10 @@ def _first_shingles(docs: DataFrame, counts: np.ndarray, words: int, percent: in
                 entries.append(float(np.maximum(often[order] - usual, 1).sum()))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(firsts, pa.list_(pa.int64())),
-                 pa.array(entries, pa.float64()), pa.array(sketches, pa.binary())],
-                names=["doc_id", "size", "first", "entries", "sketch"])
+                 pa.array(entries, pa.float64()), pa.array(sketches, pa.binary()), pa.array(spread, pa.float32())],
+                names=["doc_id", "size", "first", "entries", "sketch", "spread"])
 
-    return docs.mapInArrow(run, "doc_id long, size long, first array<long>, entries double, sketch binary")
+    return docs.mapInArrow(run, "doc_id long, size long, first array<long>, entries double, sketch binary, spread float")
 
 
 def _boundary(firsts: DataFrame, percent: int) -> int:
@@ -136,19 +143,32 @@ def _boundary(firsts: DataFrame, percent: int) -> int:
     return boundary
 
 
+def _similar_at_most(one: str, other: str, percent: int) -> Column:
+    """Whether two list entries can belong to similar sets.
+
+    ``most`` bounds what a set can share with another one if the entry's key
+    holds the first shingles that both share.
+    """
+    return (100 + percent) * F.least(f"{one}.most", f"{other}.most") >= percent * (
+        F.col(f"{one}.size") + F.col(f"{other}.size"))
+
+
 def _lists(firsts: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """Every list with two or more members: its ``key``, ``node``, ``size`` and smallest node ``hub``."""
+    """Every list with two or more ``members``: its ``key``, each ``entry`` (node, size, most) and its ``hub``'s entry."""
     pairs = F.flatten(F.transform("first", lambda x, i: F.transform(
-        F.slice("first", i + 2, F.size("first")), lambda y: F.xxhash64(x, y))))
-    singles = F.slice("first", F.lit(1), _prefix(F.col("size"), percent, 1).cast("int"))
-    none = F.array().cast("array<bigint>")
+        F.slice("first", i + 2, F.size("first")), lambda y, j: F.struct(
+            F.xxhash64(x, y).alias("key"), (F.col("size") - i - j).cast("int").alias("most")))))
+    singles = F.transform(F.slice("first", F.lit(1), _prefix(F.col("size"), percent, 1).cast("int")), lambda x, i: F.struct(
+        x.alias("key"), (F.col("size") - i).cast("int").alias("most")))
+    none = F.array().cast("array<struct<key:bigint,most:int>>")
     small = F.col("size") <= boundary
     # Small sets that a large one may resemble are in the single lists as well.
     keys = F.concat(F.when(small, pairs).otherwise(none),
                     F.when(100 * F.col("size") >= percent * (boundary + 1), singles).otherwise(none))
-    rows = firsts.select(F.explode(keys).alias("key"), F.col("doc_id").alias("node"), "size")
-    return rows.selectExpr("*", "min(node) OVER (PARTITION BY key) AS hub",
-                           "max(node) OVER (PARTITION BY key) AS last").where("hub <> last").drop("last")
+    rows = firsts.select(F.explode(keys).alias("at"), "spread", F.col("doc_id").alias("node"), F.col("size").cast("int"))
+    return rows.selectExpr("at.key", "spread", "struct(node, size, at.most) AS entry").selectExpr(
+        "key", "entry", "max(struct(spread, entry)) OVER (PARTITION BY key).entry AS hub",
+        "count(*) OVER (PARTITION BY key) AS members").where("members > 1")
 
 
 def _plausible(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
@@ -217,15 +237,21 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         groups.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), "first-shingles")
     lists = landed(_lists(firsts, _boundary(firsts, percent), percent), "lists")
 
-    links = _links(lists.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")),
-                   firsts, docs, words, percent)
+    links = _links(lists.where("entry.node <> hub.node").where(_similar_at_most("entry", "hub", percent)).select(
+        F.col("hub.node").alias("a"), F.col("entry.node").alias("b")), firsts, docs, words, percent)
     labels = connected_components(links)
-    known = landed(lists.join(labels, "node", "left").select(
-        "key", "node", "size", "hub", F.coalesce("component", "node").alias("component")), "labelled-lists")
-    one, other = known.alias("one"), known.alias("other")
-    across = one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.node") < F.col("other.node"))
-                      & (F.col("one.component") != F.col("other.component")) & (F.col("one.node") != F.col("one.hub"))
-                      & (100 * F.least("one.size", "other.size") >= percent * F.greatest("one.size", "other.size")))
+    # Two members have been compared by now; in longer lists, those that the hub's component has not taken in
+    # are compared with the members of other components.
+    longer = lists.where("members > 2 AND entry.node <> hub.node")
+    known = landed(longer.join(labels.selectExpr("node AS entry_node", "component"), F.col("entry.node") == F.col(
+        "entry_node"), "left").join(labels.selectExpr("node AS hub_node", "component AS hub_component"), F.col(
+            "hub.node") == F.col("hub_node"), "left").select(
+        "key", "entry", F.coalesce("component", "entry.node").alias("component"),
+        (F.coalesce("component", "entry.node") == F.coalesce("hub_component", "hub.node")).alias("taken")), "labelled-lists")
+    one = known.where("NOT taken").select("key", F.col("entry").alias("one"), F.col("component").alias("one_component"))
+    across = one.join(known.withColumnRenamed("entry", "other"), "key").where(
+        (F.col("one_component") != F.col("component")) & (F.col("taken") | (F.col("one.node") < F.col("other.node")))
+        & _similar_at_most("one", "other", percent))
     more = _links(across.select(F.col("one.node").alias("a"), F.col("other.node").alias("b")), firsts, docs,
                   words, percent)
     if not more.isEmpty():

@@ -119,6 +119,29 @@ def test_jaccard_components_equal_brute_force(docs, rows):
     assert component[7] == component[8] == 6
 
 
+def test_edited_copies_of_one_text_are_grouped_as_by_brute_force(spark):
+    pick = random.Random(9)
+    base = [pick.choice(WORDS) + str(i) for i in range(150)]
+    texts = []
+    for i in range(60):
+        text = list(base[:pick.randint(140, 150)])
+        for k in range(pick.randint(0, 9)):
+            text[pick.randrange(len(text))] = f"edit{i}x{k}"
+        texts.append(text)
+    texts += [text[:40] for text in texts[:20]]
+    sets = [{tuple(text[k:k + 4]) for k in range(len(text) - 3)} for text in texts]
+    component = list(range(len(sets)))
+    for _ in sets:
+        for a, one in enumerate(sets):
+            for b, other in enumerate(sets[:a]):
+                if component[a] != component[b] and 100 * len(one & other) >= 85 * len(one | other):
+                    component[a] = component[b] = min(component[a], component[b])
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    got = jaccard_join.similar_documents(docs, words=4, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(component))
+    assert 5 < len(set(component)) < 75
+
+
 def test_repeated_text_equals_brute_force(docs, rows):
     seen = Counter()
     data = {i: (text or "").encode() for i, text, *_ in rows}
