@@ -166,7 +166,9 @@ def _lists(firsts: DataFrame, boundary: int, percent: int) -> DataFrame:
     keys = F.concat(F.when(small, pairs).otherwise(none),
                     F.when(100 * F.col("size") >= percent * (boundary + 1), singles).otherwise(none))
     rows = firsts.select(F.explode(keys).alias("at"), "spread", F.col("doc_id").alias("node"), F.col("size").cast("int"))
-    return rows.selectExpr("at.key", "spread", "struct(node, size, at.most) AS entry").selectExpr(
+    # Dealt out before the window, which would send every entry twice.
+    dealt = rows.select("at.key", "at.most", "spread", "node", "size").repartition("key")
+    return dealt.selectExpr("key", "spread", "struct(node, size, most) AS entry").selectExpr(
         "key", "entry", "max(struct(spread, entry)) OVER (PARTITION BY key).entry AS hub",
         "count(*) OVER (PARTITION BY key) AS members").where("members > 1")
 
