@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftoff.session import work_dir
+
 
 def _order(col: Column, descending: bool, nulls_first: bool) -> Column:
     if descending:
@@ -39,6 +41,12 @@ def top_k_with_ties(df: DataFrame, value: str, k: int = 5, rank_col: str = "rank
     return joined.drop("_rank_value")
 
 
+def ranged_counts(df: DataFrame, value: str, order: Column, ranges: int) -> DataFrame:
+    """Every distinct value with its rows ``_n`` and its ``_range`` in rank order."""
+    counts = df.groupBy(F.col(value).alias("_rank_value")).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.repartitionByRange(ranges, order).withColumn("_range", F.spark_partition_id())
+
+
 def rank_all(df: DataFrame, value: str, rank_col: str = "rank",
              descending: bool = True, nulls_first: bool = True,
              ranges: int | None = None) -> DataFrame:
@@ -50,13 +58,16 @@ def rank_all(df: DataFrame, value: str, rank_col: str = "rank",
     distinct values are range-partitioned in rank order, each range's total is
     summed (one row per range, so the offsets table is tiny), and running sums
     within each range add to its offset.  The ranks then join back on the value.
+    The ranged counts are written once, so that totals and running sums agree on
+    where each range begins.
     """
     spark = df.sparkSession
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = _order(F.col(value), descending, nulls_first)
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counts.repartitionByRange(ranges, order).withColumn("_range", F.spark_partition_id())
+    order = _order(F.col("_rank_value"), descending, nulls_first)
+    path = work_dir(spark, "ranked-values")
+    ranged_counts(df, value, order, ranges).write.parquet(path)
+    ranged = spark.read.parquet(path)
     totals = ranged.groupBy("_range").agg(F.sum("_n").alias("_total"))
     offsets = totals.select(
         "_range",
@@ -64,7 +75,7 @@ def rank_all(df: DataFrame, value: str, rank_col: str = "rank",
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ranks = ranged.join(F.broadcast(offsets), "_range").select(
-        F.col(value).alias("_rank_value"),
+        "_rank_value",
         (F.lit(1) + F.col("_offset") + F.coalesce(F.sum("_n").over(within), F.lit(0)))
         .cast("long").alias(rank_col),
     )

@@ -13,7 +13,6 @@ from liftoff.functions import expr, ident
 from liftoff.functions.casts import boolean_of_word, checked, normalized_word, to_timestamp_ntz
 from liftoff.functions.jsonfields import array_length, field_json, field_text, parse_document
 from liftoff.schema import DELAY, KEY, MASS, RAW
-from liftoff.session import spread_over_cores
 
 FIELD_COLUMNS = ("id", "mission_name", "launch_ts", "launch_year", "success", "launch_site",
                  "payload_count")
@@ -26,7 +25,7 @@ def launch_fields(stored: DataFrame, strict: bool = True, raw: str = RAW) -> Dat
     (site as text), site_key (site as compact JSON: 'null' for JSON null, NULL
     when absent), payload_count, and the two integer measure columns.
     """
-    parsed = spread_over_cores(stored).select(
+    parsed = stored.select(
         KEY, MASS, DELAY, expr(parse_document(ident(raw))).alias("_doc"))
     texts = parsed.select(
         KEY, MASS, DELAY,

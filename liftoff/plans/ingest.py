@@ -30,7 +30,7 @@ from liftoff.operators.dedup import first_arrival_per_key, new_keys
 from liftoff.operators.enrich import to_stored_rows
 from liftoff.operators.store import LaunchStore
 from liftoff.operators.validate import DEFAULT_REQUIRED, classify_documents
-from liftoff.session import configure_session, spread_over_cores
+from liftoff.session import configure_session
 
 
 def new_run_id() -> str:
@@ -122,7 +122,7 @@ def ingest_documents(documents: DataFrame, store: LaunchStore, *,
     # All steps therefore use one written copy of the lines.
     used = [c for c in documents.columns if c in (*order, *keep, body)]
     landed = f"{_lines_path(store, source)}-landed"
-    _write_run(spread_over_cores(documents.select(used)), landed, run_id)
+    _write_run(documents.select(used), landed, run_id)
     documents = _read_run(store, landed, run_id)
     classified = classify_documents(documents, body, key, required, count_field)
 

@@ -17,7 +17,6 @@ from liftoff.functions import expr, ident
 from liftoff.functions.casts import boolean_of_word, normalized_word, to_timestamp_ntz
 from liftoff.functions.jsonfields import array_length, field, field_text, json_kind, parse_document
 from liftoff.schema import RAW
-from liftoff.session import spread_over_cores
 
 QUALITY_COLUMNS = ("field", "documents", "readable", "null_value", "absent", "unreadable")
 
@@ -49,7 +48,7 @@ def field_quality(stored: DataFrame, raw: str = RAW) -> DataFrame:
     ISO 8601, an outcome that is not a boolean word, payloads that are not an
     array).  The four counts add up to ``documents``.
     """
-    parsed = spread_over_cores(stored).select(expr(parse_document(ident(raw))).alias("_doc"))
+    parsed = stored.select(expr(parse_document(ident(raw))).alias("_doc"))
     kinds = parsed.select(
         *[expr(json_kind(field("_doc", name))).alias(f"_{name}_kind") for name in QUALITY_FIELDS],
         *[expr(_readable(name)).alias(f"_{name}_ok") for name in QUALITY_FIELDS],

@@ -6,9 +6,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from liftoff.operators.dedup import first_arrival_per_key, first_row_per_key, new_keys
-from liftoff.operators.rank import rank_all, top_k_with_ties
+from liftoff.operators.rank import rank_all, ranged_counts, top_k_with_ties
 
 
 def brute_rank(values, descending=True):
@@ -97,4 +98,15 @@ def test_rank_all_has_no_window_over_all_values(spark):
     # the other is partitioned by range.
     assert len(windows) == 2
     assert any(re.search(r"\], \[_range#\d+\], \[", w) for w in windows)
-    assert "rangepartitioning" in plan.lower()
+    ranged = ranged_counts(df, "v", F.col("_rank_value").desc(), 4)
+    assert "rangepartitioning" in ranged._jdf.queryExecution().executedPlan().toString().lower()
+
+
+def test_rank_all_does_not_depend_on_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranked = rank_all(spark.range(0, 400_000, 1, 8), "id", ranges=16)
+        assert ranked.where("rank <> 400000 - id").count() == 0
+        assert ranked.count() == 400_000
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
