@@ -135,7 +135,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = byte_codec(ranks_path)
         for batch in batches:
-            for part in _parts(batch, "text"):
+            for part in _parts(batch, "text", 2000):
                 ids = codec.encode([text or "" for text in part["text"].to_pylist()])
                 yield pa.RecordBatch.from_arrays([part["doc_id"], ids], names=["doc_id", "ids"])
 
