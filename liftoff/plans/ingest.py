@@ -31,6 +31,7 @@ from liftoff.operators.enrich import to_stored_rows
 from liftoff.operators.store import LaunchStore
 from liftoff.operators.validate import DEFAULT_REQUIRED, classify_documents
 from liftoff.session import configure_session
+from liftoff.sources.polls import POLL_ORDER, fetched_documents, poll_documents
 
 
 def new_run_id() -> str:
@@ -262,3 +263,14 @@ def _path_has_data(spark, path: str) -> bool:
 
 __all__ = ["IngestResult", "PipelineResult", "ingest_documents", "ingest_in_runs",
            "run_outcomes", "run_pipeline", "run_progress"]
+
+
+def ingest_polls(polls: DataFrame, store: LaunchStore, *, order: Sequence[str] = POLL_ORDER,
+                 **options) -> tuple[IngestResult, dict[str, int]]:
+    """Ingest the documents of all successful polls, and count the failed polls per reason.
+
+    The lines of the run and the counted failures add up to the polls read.
+    """
+    failures = poll_documents(polls).where("NOT fetched").groupBy("failure").count().collect()
+    result = ingest_documents(fetched_documents(polls), store, order=order, source="polls", **options)
+    return result, {row["failure"]: row["count"] for row in failures}

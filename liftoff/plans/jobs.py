@@ -32,14 +32,14 @@ from liftoff.operators.validate import (
 from liftoff.plans import reports
 from liftoff.plans.fields import extract_json_fields as _extract_json_fields
 from liftoff.plans.fields import launch_fields, launch_site_values
-from liftoff.plans.ingest import ingest_documents, ingest_in_runs, run_pipeline, run_progress
+from liftoff.plans.ingest import ingest_documents, ingest_in_runs, ingest_polls, run_pipeline, run_progress
 from liftoff.plans.quality import field_quality
 from liftoff.plans.suite import export_report_suite
 from liftoff.schema import MASS, STORED_COLUMNS
 from liftoff.session import configure_session, work_dir
 from liftoff.sources import documents as docsrc
-from liftoff.sources.http import fetch_urls
-from liftoff.sources.polls import POLL_ORDER, fetched_documents, poll_documents, poll_outcomes
+from liftoff.sources.http import land_urls
+from liftoff.sources.polls import poll_documents, poll_outcomes
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -235,14 +235,13 @@ def poll_outcomes_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_fetch_table(spark: SparkSession, tables_dir: str, timeout_s: float = 5.0) -> DataFrame:
-    """Fetch every logged poll's URL again, on the executors, in the poll log's shape."""
-    return fetch_urls(polls(spark, tables_dir).select("poll_id", "url"), timeout_s=timeout_s)
+    """Fetch every URL of the poll log once, on the executors, and land what it gives."""
+    return land_urls(polls(spark, tables_dir), timeout_s=timeout_s)
 
 
 def poll_ingest_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = scratch_store(spark, tables_dir, "polls")
-    ingest_documents(fetched_documents(polls(spark, tables_dir)), store,
-                     order=POLL_ORDER, keep_rejected=("poll_id", "body"), source="polls")
+    ingest_polls(polls(spark, tables_dir), store, keep_rejected=("poll_id", "body"))
     return store.table()
 
 

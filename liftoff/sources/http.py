@@ -26,6 +26,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from liftoff.session import work_dir
+
 FETCH_FIELDS = [
     StructField("fetched_at", TimestampNTZType(), True),
     StructField("status_code", IntegerType(), True),
@@ -82,3 +84,16 @@ def fetch_urls(requests: DataFrame, url_col: str = "url", timeout_s: float = 10.
             yield out[[f.name for f in schema.fields]]
 
     return requests.select(*keep_names).mapInPandas(fetch_batches, schema)
+
+
+def land_urls(requests: DataFrame, url_col: str = "url", timeout_s: float = 10.0) -> DataFrame:
+    """Every distinct URL of ``requests``, fetched once and written before it is returned.
+
+    The rows have the shape of a poll log (``polled_at``, the URL and the
+    response), so they can be ingested as polls, and reading them again sends no
+    request again.
+    """
+    path = work_dir(requests.sparkSession, "fetched-urls")
+    fetch_urls(requests.select(url_col).distinct(), url_col, timeout_s).withColumnRenamed(
+        "fetched_at", "polled_at").write.parquet(path)
+    return requests.sparkSession.read.parquet(path)

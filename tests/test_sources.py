@@ -10,12 +10,12 @@ import uuid
 from pyspark.sql import functions as F
 
 from liftoff.operators.store import LaunchStore
-from liftoff.plans.ingest import ingest_documents
+from liftoff.plans.ingest import ingest_documents, ingest_polls
 from liftoff.plans.suite import TITLES, export_report_suite
 from liftoff.schema import STORED_COLUMNS, STORED_SCHEMA
 from liftoff.session import work_dir
 from liftoff.sources.documents import JSON_LINES_ORDER, read_json_lines
-from liftoff.sources.http import fetch_urls
+from liftoff.sources.http import fetch_urls, land_urls
 from liftoff.sources.jdbc import (
     append_new_keys,
     key_range_predicates,
@@ -60,6 +60,23 @@ def test_fetch_urls_on_executors(spark, tmp_path):
     assert all(r.elapsed_ms is not None and r.fetched_at is not None for r in got.values())
 
 
+def test_fetched_urls_are_landed_once_and_ingested(spark, tmp_path):
+    # Made-up documents for the test.
+    files = {name: tmp_path / f"{name}.json" for name in ("good", "bad", "gone")}
+    files["good"].write_text('{"id":"x1","name":"first"}')
+    files["bad"].write_text("<html>down</html>")
+    urls = [(files[name].as_uri(),) for name in ("good", "good", "bad", "gone", "good")]
+    landed = land_urls(spark.createDataFrame(urls, "url string"), timeout_s=2)
+    files["good"].write_text('{"id":"x2"}')  # a second request would see this
+    assert landed.count() == 3
+    store = LaunchStore(spark, work_dir(spark, "fetched"), table_name="t_fetched")
+    store.ensure()
+    result, failures = ingest_polls(landed, store, order=("polled_at", "url"))
+    assert [r["id"] for r in store.table().collect()] == ["x1"]
+    assert failures == {"bad body": 1, "no response": 1}
+    assert result.lines + sum(failures.values()) == 3
+
+
 def test_json_lines_files_ingest(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
