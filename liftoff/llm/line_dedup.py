@@ -1,12 +1,11 @@
-"""Removing runs of lines that already stand earlier in the corpus.
+"""Removing lines that already stand earlier in the corpus.
 
 Every document becomes the sequence of its line hashes, blank lines left out.
-Neighbouring lines are hashed together, and of every few neighbouring hashes
-the smallest is selected as a fingerprint (winnowing).  Equal runs select equal
-fingerprints, so a run of at least ``lines + window - 1`` lines is sure to have
-one.  Each fingerprint is joined with the first place in the corpus that has
-it, by document id and position.  From there the match is extended both ways,
-and the later run is deleted.
+Every ``lines`` neighbouring lines are hashed together as a fingerprint, and
+every long line is a fingerprint of its own.  Each fingerprint is joined with
+the first place in the corpus that has it, by document id and position, and the
+lines of every later place are deleted.  So a repeated run goes as a whole from
+``lines`` lines on, and a long line also when nothing around it repeats.
 
 Rules: null text counts as empty and keeps nothing.  Lines are equal when they
 are identical; blank ones are never deleted.  A run that repeats inside one
@@ -28,78 +27,53 @@ from liftoff.llm.common import landed, read_documents
 from liftoff.llm.hashing import ngram_hashes
 
 BLANK = r"^[\x20\x09-\x0D]*$"
+LONG = 99  # bytes from which a line is deleted alone; 50 words have at least as many
 
 
-def window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
-    """Places of the smallest value of every ``window`` neighbours, the rightmost of equal ones."""
-    if len(hashes) <= window:
-        return np.array([len(hashes) - 1 - int(np.argmin(hashes[::-1]))] if len(hashes) else [], dtype=np.int64)
-    views = np.lib.stride_tricks.sliding_window_view(hashes, window)[:, ::-1]
-    return np.unique(np.arange(len(views)) + window - 1 - np.argmin(views, axis=1))
-
-
-def _fingerprints(sequences: DataFrame, lines: int, window: int) -> DataFrame:
-    """``print``, ``doc_id`` and ``place`` of every selected fingerprint."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prints, ids, places = [], [], []
-            for doc_id, hashes in zip(batch["doc_id"].to_pylist(), batch["hashes"]):
-                grams = ngram_hashes(hashes.values.to_numpy().view(np.uint64), lines)
-                at = window_minima(grams, window)
-                prints.append(grams[at].view(np.int64))
-                places.append(at)
-                ids += [doc_id] * len(at)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(prints)), pa.array(ids, pa.int64()), pa.array(np.concatenate(places))],
-                names=["print", "doc_id", "place"])
-
-    return sequences.mapInArrow(run, "print long, doc_id long, place long")
-
-
-def _extend(matches: DataFrame, lines: int) -> DataFrame:
-    """The run of lines around each match, ``start`` to ``end``, if it is at least ``lines`` long."""
+def _fingerprints(sequences: DataFrame, lines: int) -> DataFrame:
+    """``print``, ``doc_id`` and the lines ``start`` to ``end`` of every fingerprint."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            columns = (batch[name].to_pylist() for name in ("doc_id", "place", "hashes", "first_place", "first_hashes"))
-            for doc_id, place, own, first, other in zip(*columns):
-                start, end = place, place
-                while end < len(own) and end - place + first < len(other) and own[end] == other[end - place + first]:
-                    end += 1
-                while end > place and start and start - place + first and own[start - 1] == other[start - 1 - place + first]:
-                    start -= 1
-                if end - start >= lines:
-                    found.append((doc_id, start, end))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, pa.int64()) for column in (zip(*found) if found else ([], [], []))],
-                names=["doc_id", "start", "end"])
-
-    return matches.mapInArrow(run, "doc_id long, start long, end long")
-
-
-def repeated_runs(docs: DataFrame, lines: int = 2, window: int = 2) -> DataFrame:
-    """``doc_id`` and the ``runs`` (start, end) of its non-blank lines that stand earlier in the corpus."""
-    sequences = landed(docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
+            ids, prints, starts, widths = [], [], [], []
+            for doc_id, line_hashes in zip(batch["doc_id"].to_pylist(), batch["hashes"]):
+                hashes = line_hashes.values.to_numpy().view(np.uint64)
+                runs, long = ngram_hashes(hashes, lines), np.flatnonzero(hashes & np.uint64(1))
+                prints += [runs, ngram_hashes(hashes[long], 1)]
+                starts += [np.arange(len(runs)), long]
+                widths += [np.full(len(runs), lines), np.ones(len(long), np.int64)]
+                ids.append(np.full(len(runs) + len(long), doc_id))
+            if ids:
+                start = np.concatenate(starts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(prints).view(np.int64)), pa.array(np.concatenate(ids), pa.int64()),
+                     pa.array(start.astype(np.int32)), pa.array((start + np.concatenate(widths)).astype(np.int32))],
+                    names=["print", "doc_id", "start", "end"])
+
+    return sequences.mapInArrow(run, "print long, doc_id long, start int, end int")
+
+
+def repeated_runs(docs: DataFrame, lines: int = 2, long: int = LONG) -> DataFrame:
+    """``doc_id`` and the ``runs`` (start, end) of its non-blank lines that stand earlier in the corpus; they may overlap."""
+    # The lowest bit of a line's hash tells whether the line is long.
+    sequences = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.transform(F.filter(F.split("text", "\n"), lambda line: ~line.rlike(BLANK)),
-                    lambda line: F.xxhash64(line)).alias("hashes")).where(F.size("hashes") >= lines), "line-hashes")
-    prints = landed(_fingerprints(sequences, lines, window), "line-fingerprints")
+                    lambda line: F.xxhash64(line).bitwiseAND(F.lit(-2)).bitwiseOR(
+                        (F.octet_length(line) >= long).cast("long"))).alias("hashes"))
+    prints = landed(_fingerprints(sequences, lines), "line-fingerprints")
     firsts = landed(prints.groupBy("print").agg(
-        F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("places")
+        F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("places")
     ).where("places > 1").select("print", "first"), "first-places")
-    matches = prints.join(firsts, "print").where("first <> struct(doc_id, place)").select(
-        "doc_id", "place", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place"))
-    others = sequences.select(F.col("doc_id").alias("first_id"), F.col("hashes").alias("first_hashes"))
-    runs = landed(_extend(matches.join(others, "first_id").join(sequences, "doc_id"), lines), "repeated-runs")
-    return runs.distinct().groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))
+    later = landed(prints.join(firsts.hint("merge"), "print").where("first <> struct(doc_id, start)").select(
+        "doc_id", "start", "end"), "repeated-runs")
+    return later.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs"))
 
 
-def without_repeated_runs(docs: DataFrame, lines: int = 2, window: int = 2) -> DataFrame:
+def without_repeated_runs(docs: DataFrame, lines: int = 2, long: int = LONG) -> DataFrame:
     """``doc_id``, ``text`` without its repeated runs, and how many lines it had and lost."""
     # Sorted and merged at every size, so that its cost grows with the input and not by leaps.
-    runs = repeated_runs(docs, lines, window).withColumnRenamed("doc_id", "_id").hint("merge")
+    runs = repeated_runs(docs, lines, long).withColumnRenamed("doc_id", "_id").hint("merge")
     joined = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).join(
         runs, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "runs")
     blank = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_lines", pa.int64()), ("n_removed", pa.int64())])

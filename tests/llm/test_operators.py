@@ -174,6 +174,20 @@ def test_later_runs_of_lines_go(docs):
     assert got[0].text == "" and got[2].text == " \n "
 
 
+def test_a_long_line_goes_alone_and_short_ones_in_every_pair(spark):
+    pick = random.Random(8)
+    long = " ".join(pick.choices(WORDS, k=50))
+    texts = [f"a\n{long}\nb", f"c\n\n{long}\nd", long]
+    for k in range(20):  # runs of exactly two lines, each between lines of its own
+        texts += [f"p{k}\nx{k}\ny{k}\nq{k}", f"r{k}\ns{k}\nx{k}\ny{k}\nt{k}\na"]
+    got = {r.doc_id: r for r in line_dedup.without_repeated_runs(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()}
+    assert [got[i].text for i in range(3)] == [texts[0], "c\n\nd", ""]
+    for k in range(20):
+        assert got[3 + 2 * k].text == texts[3 + 2 * k]
+        assert got[4 + 2 * k].text == f"r{k}\ns{k}\nt{k}\na"
+
+
 def test_quality_counts_equal_brute_force(docs, rows):
     for r in quality_rules.word_statistics(docs).collect():
         words = _words(rows[r.doc_id][1])
