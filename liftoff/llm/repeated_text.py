@@ -10,7 +10,9 @@ which equal windows have in common.  Only where the text around an anchor
 repeats are suffixes compared.  These are sorted within their task, front-coded
 (the length of the prefix shared with the one before, and the rest), exchanged
 so that suffixes with one beginning meet, and merged by a loser tree that keeps
-the known common prefixes and compares only what lies beyond them.
+the known common prefixes and compares only what lies beyond them.  A passage too
+short to repeat by itself can stand in any number of documents, so where many
+suffixes share one part, their windows are hashed and counted one by one instead.
 
 Rules: texts are taken as UTF-8; null counts as empty.  Strings never cross
 documents.  Rows that repeat a document repeat its text, so all of it goes.
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -32,6 +34,7 @@ from liftoff.llm.hashing import mix, prefix_hashes, span_hashes
 LENGTH = 400
 GRAM = 64  # bytes hashed to choose an anchor
 STEP = 128  # windows tied to one anchor are told apart by their distance to it, in such steps
+MERGED = 1000  # ranges with one shared part that a task merges; the windows of larger groups are counted
 BROADCAST_ROWS = 1_000_000
 
 
@@ -85,6 +88,12 @@ def _ranges(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, first int, last int, nearest int, shared long, reached long")
 
 
+def window_hashes(data: bytes, length: int) -> np.ndarray:
+    """A hash of every ``length`` neighbouring bytes."""
+    starts = np.arange(len(data) - length + 1)
+    return span_hashes(prefix_hashes(np.frombuffer(data, np.uint8)), starts, starts + length).view(np.int64)
+
+
 def _bytes(text: pa.StringScalar) -> np.ndarray:
     return np.frombuffer((text.as_py() or "").encode("utf-8", "replace"), dtype=np.uint8)
 
@@ -151,24 +160,30 @@ class LoserTree:
 
 
 def _sorted_runs(docs: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
-    """The text around each chosen range as front-coded, sorted runs, one run per task and shared part."""
+    """The text around each chosen range as front-coded, sorted runs, one run per task and shared part.
+
+    A range of a large group gives the hashes of its ``windows`` instead.
+    """
     by_doc = landed(chosen.groupBy("doc_id").agg(
-        F.collect_list(F.struct("shared", "first", "last", "nearest", "copies")).alias("ranges")), "compared-ranges")
+        F.collect_list(F.struct("shared", "first", "last", "nearest", "copies", "large")).alias("ranges")), "compared-ranges")
     texts = docs.join(F.broadcast(by_doc) if by_doc.count() <= BROADCAST_ROWS else by_doc, "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
-            suffixes = []
+            suffixes, counted = [], []
             for doc_id, text, ranges in zip(batch["doc_id"].to_pylist(), batch["text"], batch["ranges"].to_pylist()):
                 data = _bytes(text).tobytes()
                 suffixes += [(r["shared"], data[r["nearest"]:r["last"] + length], data[r["first"]:r["nearest"]],
-                              doc_id, r["first"], r["last"], r["copies"]) for r in ranges]
+                              doc_id, r["first"], r["last"], r["copies"]) for r in ranges if not r["large"]]
+                counted += [(r["shared"], number, 0, 0, None, None, doc_id, r["first"], r["last"], r["copies"],
+                             window_hashes(data[r["first"]:r["last"] + length], length)) for r in ranges if r["large"]]
             suffixes.sort()
             rows, before = [], (None, b"")
             for place, (shared, suffix, *rest) in enumerate(suffixes):
                 known = common_prefix(before[1], suffix, 0) if before[0] == shared else 0
-                rows.append((shared, number, place, known, suffix[known:], *rest))
+                rows.append((shared, number, place, known, suffix[known:], *rest, None))
                 before = shared, suffix
+            rows += counted
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, f.type) for c, f in zip(zip(*rows), RUNS)] if rows else [[]] * len(RUNS), schema=RUNS)
 
@@ -178,7 +193,7 @@ def _sorted_runs(docs: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
 
 RUNS = pa.schema([("shared", pa.int64()), ("batch", pa.int32()), ("place", pa.int32()), ("known", pa.int32()),
                   ("tail", pa.binary()), ("left", pa.binary()), ("doc_id", pa.int64()), ("first", pa.int32()),
-                  ("last", pa.int32()), ("copies", pa.int64())])
+                  ("last", pa.int32()), ("copies", pa.int64()), ("windows", pa.list_(pa.int64()))])
 
 
 def repeated_windows(merged: list[tuple[int, bytes, tuple]], length: int) -> np.ndarray:
@@ -252,20 +267,33 @@ def _merge(runs: DataFrame, length: int) -> DataFrame:
         names).mapInArrow(run, "doc_id long, first long, last long")
 
 
+def _counted(ranges: DataFrame) -> DataFrame:
+    """``doc_id`` and the window starts, ``first`` to ``last``, whose hash occurs more than once in ``windows``."""
+    windows = ranges.select("doc_id", "first", F.posexplode("windows").alias("place", "window")).select(
+        "doc_id", (F.col("first") + F.col("place")).alias("start"), "window")
+    repeated = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
+    # Neighbouring starts, which have one difference to their rank, become one range.
+    ranked = landed(windows.join(repeated.hint("merge"), "window").select("doc_id", "start"), "repeated-windows").withColumn(
+        "run", F.col("start") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("start")))
+    return ranked.groupBy("doc_id", "run").agg(F.min("start").alias("first"), F.max("start").alias("last")).drop("run")
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id`` and the byte ``spans`` (start, end) that repeated strings of ``length`` bytes cover."""
     ranges = landed(_ranges(docs, length), "anchored-ranges")
     shared = landed(ranges.groupBy("shared").agg(
         F.count(F.lit(1)).alias("n"), (F.min("reached") != F.max("reached")).alias("differ")
-    ).where("n > 1").select("shared", "differ"), "shared-parts")
+    ).where("n > 1").select("shared", "differ", (F.col("n") > MERGED).alias("large")), "shared-parts")
     near = landed(ranges.join(shared.hint("merge"), "shared"), "repeated-parts")
     # Ranges that reach the same bytes are copies; one of them stands for all when suffixes are compared.
-    reaches = landed(near.where("differ").groupBy("shared", "reached").agg(
+    reaches = landed(near.where("differ").groupBy("shared", "reached", "large").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "first", "last", "nearest")).alias("one")), "reaches")
     copied = near.join(reaches.where("copies > 1").select("shared", "reached", F.lit(True).alias("copied")),
                        ["shared", "reached"], "left").where("copied OR NOT differ").select("doc_id", "first", "last")
-    compared = _merge(_sorted_runs(docs, reaches.select("shared", "copies", "one.*"), length), length)
-    return copied.union(compared).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(
+    runs = landed(_sorted_runs(docs, reaches.select("shared", "copies", "large", "one.*"), length), "suffix-runs")
+    compared = _merge(runs.where("windows IS NULL"), length)
+    counted = _counted(runs.where("windows IS NOT NULL"))
+    return copied.union(compared).union(counted).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(
         F.col("first").cast("int").alias("start"), (F.col("last") + length).cast("int").alias("end")))).alias("spans"))
 
 

@@ -156,6 +156,24 @@ def test_repeated_text_equals_brute_force(docs, rows):
         assert (r.n_bytes, r.n_removed) == (len(raw), len(gone))
 
 
+def test_large_groups_around_one_passage_are_not_merged(spark, monkeypatch):
+    pick = random.Random(6)
+    passage, tail = ("".join(pick.choices("abcdefgh", k=k)) for k in (390, 60))
+    texts = ["".join(pick.choices("stuvwxyz", k=450)) + passage + (tail if k % 9 == 0 else "")
+             + "".join(pick.choices("stuvwxyz", k=450)) for k in range(60)]
+    merged, merge = [], repeated_text._merge
+    monkeypatch.setattr(repeated_text, "MERGED", 20)
+    monkeypatch.setattr(repeated_text, "_merge", lambda runs, length: merged.append(runs) or merge(runs, length))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    seen = Counter(text[k:k + 400] for text in texts for k in range(len(text) - 399))
+    for r in repeated_text.without_repeated_text(docs).collect():
+        text = texts[r.doc_id]
+        gone = {i for k in range(len(text) - 399) if seen[text[k:k + 400]] > 1 for i in range(k, k + 400)}
+        assert r.kept.decode() == "".join(c for i, c in enumerate(text) if i not in gone)
+        assert bool(gone) == (r.doc_id % 9 == 0)
+    assert all(r["count"] <= 20 for r in merged[0].groupBy("shared").count().collect())
+
+
 def test_loser_tree_merges_and_knows_common_prefixes():
     pick, runs, everything = random.Random(1), [], []
     for _ in range(5):
