@@ -35,7 +35,6 @@ LENGTH = 400
 GRAM = 64  # bytes hashed to choose an anchor
 STEP = 128  # windows tied to one anchor are told apart by their distance to it, in such steps
 MERGED = 1000  # ranges with one shared part that a task merges; the windows of larger groups are counted
-BROADCAST_ROWS = 1_000_000
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -166,7 +165,8 @@ def _sorted_runs(docs: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
     """
     by_doc = landed(chosen.groupBy("doc_id").agg(
         F.collect_list(F.struct("shared", "first", "last", "nearest", "copies", "large")).alias("ranges")), "compared-ranges")
-    texts = docs.join(F.broadcast(by_doc) if by_doc.count() <= BROADCAST_ROWS else by_doc, "doc_id")
+    # A row holds all ranges of its document, so no number of rows is sure to be small enough to broadcast.
+    texts = docs.join(by_doc.hint("merge"), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
@@ -288,8 +288,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     # Ranges that reach the same bytes are copies; one of them stands for all when suffixes are compared.
     reaches = landed(near.where("differ").groupBy("shared", "reached", "large").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "first", "last", "nearest")).alias("one")), "reaches")
-    copied = near.join(reaches.where("copies > 1").select("shared", "reached", F.lit(True).alias("copied")),
-                       ["shared", "reached"], "left").where("copied OR NOT differ").select("doc_id", "first", "last")
+    # All other ranges are copied.  Ranges are told apart by place, as many can reach the same bytes.
+    alone = reaches.where("copies = 1").select("one.doc_id", "one.first")
+    copied = near.join(alone.hint("merge"), ["doc_id", "first"], "left_anti").select("doc_id", "first", "last")
     runs = landed(_sorted_runs(docs, reaches.select("shared", "copies", "large", "one.*"), length), "suffix-runs")
     compared = _merge(runs.where("windows IS NULL"), length)
     counted = _counted(runs.where("windows IS NOT NULL"))
@@ -301,7 +302,7 @@ def without_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id``, the bytes ``kept`` of every text, and how many bytes and spans it had and lost."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     spans = landed(repeated_spans(docs, length), "repeated-spans")
-    joined = docs.join(F.broadcast(spans) if spans.count() <= BROADCAST_ROWS else spans, "doc_id", "left")
+    joined = docs.join(spans.hint("merge"), "doc_id", "left")
     schema = pa.schema([("doc_id", pa.int64()), ("kept", pa.binary()), ("n_bytes", pa.int64()),
                         ("n_removed", pa.int64()), ("n_spans", pa.int64())])
 

@@ -174,6 +174,16 @@ def test_large_groups_around_one_passage_are_not_merged(spark, monkeypatch):
     assert all(r["count"] <= 20 for r in merged[0].groupBy("shared").count().collect())
 
 
+def test_ranges_and_spans_are_not_broadcast(docs, monkeypatch):
+    joined, sorted_runs = [], repeated_text._sorted_runs
+    monkeypatch.setattr(repeated_text, "_sorted_runs", lambda *args: joined.append(sorted_runs(*args)) or joined[0])
+    joined.append(repeated_text.without_repeated_text(docs))
+    assert len(joined) == 2
+    for frame in joined:
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_loser_tree_merges_and_knows_common_prefixes():
     pick, runs, everything = random.Random(1), [], []
     for _ in range(5):
