@@ -8,7 +8,7 @@ automaton.  Every other long token is then a candidate, kept when an automaton
 gives it a likelihood that the kind's own examples have.
 
 Only the shapes of values, never the values, are written to the work folder or
-reach the driver.  At most ``EXAMPLES`` of them are used, picked by a hash.
+reach the driver.  At most ``EXAMPLES`` of each kind are used, picked by a hash.
 
 Rules: null text counts as empty.  Spans count code points, end exclusive.
 Every row is scanned by itself, so repeated rows get equal results; other
@@ -195,15 +195,19 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def learn_formats(scanned: DataFrame, examples: int = EXAMPLES) -> list[FormatAutomaton]:
-    """One automaton for each kind that the patterns found, from at most ``examples`` shapes."""
-    found = scanned.select("doc_id", F.explode("spans").alias("span")).where("span.kind != 'format'")
-    rows = found.orderBy(F.xxhash64("doc_id", "span.start"), "doc_id", "span.start", "span.kind").limit(examples).select(
-        "span.kind", "span.shape").collect()
-    shapes: dict[str, list[str]] = {}
-    for row in rows:
-        if len(row["shape"]) >= SHORTEST["format"]:
-            shapes.setdefault(row["kind"], []).append(row["shape"])
-    return [FormatAutomaton(shapes[kind]) for kind in sorted(shapes)]
+    """One automaton for each kind that the patterns found, from at most ``examples`` shapes of that kind.
+
+    Shapes too short for a candidate are left out before the choice, so they take no place in it.
+    """
+    found = scanned.select("doc_id", F.explode("spans").alias("span")).where(
+        F.char_length("span.shape") >= SHORTEST["format"])
+    formats = []
+    for kind in sorted(set(KINDS) - {"format"}):
+        rows = found.where(F.col("span.kind") == kind).orderBy(
+            F.xxhash64("doc_id", "span.start"), "doc_id", "span.start").limit(examples).select("span.shape").collect()
+        if rows:
+            formats.append(FormatAutomaton([row["shape"] for row in rows]))
+    return formats
 
 
 def keep_likely(scanned: DataFrame, formats: list[FormatAutomaton]) -> DataFrame:

@@ -238,6 +238,15 @@ def test_inferred_format_accepts_its_kind_only():
     assert not automaton.accepts("AA-" + "0" * 11) and not automaton.accepts("a" * 15)
 
 
+def test_frequent_kinds_and_short_values_leave_room_for_others(spark):
+    # Credentials made up for this test.
+    texts = ["0123456789abcdef" * 2] * 300 + ["password=hunter22"] * 300 + ["token=QX-" + "7" * 20] * 3
+    scanned = secrets.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    formats = secrets.learn_formats(scanned, examples=5)
+    assert len(formats) == 2
+    assert any(f.accepts(secrets.shape("QX-" + "4" * 20)) for f in formats)
+
+
 def test_classifier_learns_from_few_texts_and_needs_none():
     pick = random.Random(2)
     texts = [" ".join(pick.choices(WORDS, k=30)) + (" zzgrumble" if i % 2 else "") for i in range(200)]
