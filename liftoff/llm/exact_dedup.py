@@ -87,7 +87,9 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row with a larger id has."""
-    dropped = deduplicate(docs, new_index(docs.sparkSession)).where("NOT kept").select(
-        F.col("doc_id").alias("_dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped_id"], "left_anti")
+    """``docs`` with exactly one row of every text: one with the largest id, or without any if none has one."""
+    # Ids can repeat or be null, so rows are told apart by a key that is written with them.
+    rows = landed(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
+    kept = rows.groupBy(F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).alias("_digest")).agg(
+        F.max(F.struct(F.col("doc_id").cast("long"), "_row")).alias("_last")).select("_last._row")
+    return rows.join(kept.hint("merge"), "_row", "left_semi").drop("_row")

@@ -62,6 +62,12 @@ def test_a_second_batch_is_compared_with_the_index(spark):
     assert index.rows().count() == 3
 
 
+def test_one_row_of_every_text_stays(spark):
+    rows = [(1, "a"), (7, "a"), (7, "a"), (None, "a"), (None, "b"), (None, "b"), (3, None), (2, ""), (4, "c")]
+    kept = exact_dedup.drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert Counter(map(tuple, kept.collect())) == Counter([(7, "a"), (None, "b"), (3, None), (4, "c")])
+
+
 def test_packing_places_every_piece_without_gaps(docs, rows):
     from tokenizers import Tokenizer
 
