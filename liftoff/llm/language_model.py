@@ -40,9 +40,9 @@ from liftoff.llm.hashing import LOWER, SPACES, mix, prefix_hashes, span_hashes
 
 ORDER = 2
 WEIGHT = 20.0
-BLOCK_BYTES = 8_000_000  # text that is scored together; a longer text is a block of its own
+BLOCK_BYTES = 4_000_000  # text that is scored together; a longer text is a block of its own
 HASHED_BYTES = 1_000_000
-RANGE_NGRAMS = 1_000_000  # about how many n-grams of all blocks one hash range holds
+RANGE_NGRAMS = 2_000_000  # about how many n-grams of all blocks one hash range holds
 END = np.uint64(0x5851F42D4C957F2D)
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
@@ -55,6 +55,16 @@ SCORES = pa.schema([("doc_id", pa.int64()), ("learn", pa.bool_()), ("n_tokens",
                     ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
 
+def _packed(numbers: np.ndarray, kind: type) -> bytes:
+    """``numbers`` by their first bytes, then their second ones and so on: small numbers then compress to little."""
+    return np.ascontiguousarray(numbers.astype(kind)[:, None].view(np.uint8).T).tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    columns = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(columns.T).view(kind).ravel()
+
+
 def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashed tokens of all ``texts`` in a row, and where each text ends among them."""
     data = LOWER[np.frombuffer(b" ".join(texts) + b" ", np.uint8)]
@@ -78,7 +88,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
             ends.append(places + passed)
             passed += len(some)
         words = pa.array(np.concatenate(hashes)).dictionary_encode()
-        row = [number, ids, learn, np.concatenate(ends), words.indices.to_numpy().astype(np.uint32).tobytes(),
+        row = [number, ids, learn, np.concatenate(ends), _packed(words.indices.to_numpy(), np.uint32),
                words.dictionary.to_numpy().tobytes()]
         return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, BLOCKS)], schema=BLOCKS)
 
@@ -112,7 +122,7 @@ class BlockNgrams:
     def __init__(self, block: dict, order: int):
         self.ends = np.asarray(block["ends"])
         self.starts = np.r_[0, self.ends[:-1]]
-        words = np.frombuffer(block["words"], np.uint32)
+        words = _unpacked(block["words"], np.uint32)
         hashes = np.frombuffer(block["vocabulary"], np.uint64)
         self.tokens = len(words)
         self.at, found, passed = [words.astype(np.int64)], [hashes | np.uint64(1)], len(hashes)
@@ -155,13 +165,13 @@ def _counts(blocks: DataFrame, order: int, bits: int) -> DataFrame:
             ngrams = BlockNgrams(block, order)
             ranges, by_range = ngrams.by_range(bits)
             hashes = ngrams.distinct[by_range]
-            counts = ngrams.counts(block["learn"])[by_range].astype(np.uint32)
+            counts = ngrams.counts(block["learn"])[by_range]
             found, first = np.unique(ranges[by_range], return_index=True)
             cuts = [*first.tolist(), len(hashes)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found), pa.array(np.full(len(found), block["block"])),
-                 *(pa.array([column[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for column in (hashes, counts))],
-                schema=COUNTS)
+                 pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                 pa.array([_packed(counts[a:b], np.uint32) for a, b in zip(cuts, cuts[1:])], pa.binary())], schema=COUNTS)
 
     return blocks.mapInArrow(run, from_arrow_schema(COUNTS))
 
@@ -169,14 +179,14 @@ def _counts(blocks: DataFrame, order: int, bits: int) -> DataFrame:
 def _add_up(group: pa.Table) -> pa.Table:
     """The totals over all blocks for each row of one hash range, and the range's training tokens."""
     ngrams = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["ngrams"]]
-    counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in group["counts"]])
+    counts = np.concatenate([_unpacked(x.as_buffer(), np.uint32) for x in group["counts"]])
     distinct, at = np.unique(np.concatenate(ngrams), return_inverse=True)
     totals = np.bincount(at, weights=counts).astype(np.int64)
     single = totals[(distinct & np.uint64(1)) == 1]
     cuts = np.cumsum([0, *map(len, ngrams)])
     spread, none = totals[at], [0] * (len(ngrams) - 1)
     return pa.Table.from_arrays(
-        [group["block"], group["range"], pa.array([spread[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+        [group["block"], group["range"], pa.array([_packed(spread[a:b], np.int64) for a, b in zip(cuts, cuts[1:])], pa.binary()),
          pa.array([int(single.sum()), *none]), pa.array([int((single > 0).sum()), *none])], schema=TOTALS)
 
 
@@ -236,7 +246,8 @@ def score_texts(docs: DataFrame, order: int = ORDER, weight: float = WEIGHT) ->
         for block in _rows(batches):
             ngrams = BlockNgrams(block, order)
             counts = np.empty(len(ngrams.distinct), np.int64)
-            counts[ngrams.by_range(bits)[1]] = np.frombuffer(b"".join(x["totals"] for x in block["totals"]), np.int64)
+            counts[ngrams.by_range(bits)[1]] = np.concatenate(
+                [_unpacked(x["totals"], np.int64) for x in block["totals"]])
             automaton = BackoffAutomaton(ngrams, counts, learnt, distinct, weight)
             scores = [automaton.walk(a, b) for a, b in zip(ngrams.starts.tolist(), ngrams.ends.tolist())]
             columns = [block["doc_ids"], block["learn"], ngrams.ends - ngrams.starts,
