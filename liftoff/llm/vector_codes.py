@@ -91,6 +91,10 @@ def assign(parts: BoxTree, entries: BoxTree) -> Iterator[tuple[int, int, int | n
     Of entries equally near, the one with the lowest number wins.
     """
     last_part, last_entry = len(parts.cuts) - 1, len(entries.cuts) - 1
+    largest = int(max(np.abs(parts.rows).max(), np.abs(entries.rows).max()))
+    # Floating point holds integers below 2**53 exactly and multiplies matrices faster.
+    kind = np.float64 if 4 * parts.rows.shape[1] * largest ** 2 < 1 << 53 else np.int64
+    rows, books = parts.rows.astype(kind), entries.rows.astype(kind)
     pending = [(0, 0, 0, np.zeros(1, np.int64))]  # level and number of a node of parts; level and nodes of entries
     while pending:
         level, node, depth, nodes = pending.pop()
@@ -111,8 +115,10 @@ def assign(parts: BoxTree, entries: BoxTree) -> Iterator[tuple[int, int, int | n
         else:
             places = entries.cuts[depth][nodes]
             places = places[np.argsort(entries.order[places])]
-            away = parts.rows[start:end, None] - entries.rows[places]
-            yield start, end, entries.order[places[(away * away).sum(axis=2).argmin(axis=1)]]
+            some = books[places]
+            # The squared distance without the square of the part itself, which is the same for all entries.
+            away = (some * some).sum(axis=1) - 2 * (rows[start:end] @ some.T)
+            yield start, end, entries.order[places[away.argmin(axis=1)]]
 
 
 def finite_vectors(vectors: DataFrame) -> DataFrame:

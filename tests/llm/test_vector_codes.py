@@ -57,6 +57,16 @@ def test_bounds_assign_whole_nodes():
     assert sorted((end - start, nearest) for start, end, nearest in found) == [(200, 0), (200, 1)]
 
 
+def test_far_apart_components_stay_exact():
+    pick = np.random.default_rng(2)
+    for largest in (1 << 10, 1 << 27):
+        rows, book = (pick.integers(-largest, largest, (n, 4)) for n in (300, 20))
+        tree, found = vector_codes.BoxTree(rows, 8), np.empty(300, np.int64)
+        for start, end, nearest in vector_codes.assign(tree, vector_codes.BoxTree(book, 1)):
+            found[tree.order[start:end]] = nearest
+        assert (found == ((rows[:, None] - book) ** 2).sum(axis=2).argmin(axis=1)).all()
+
+
 def test_odd_tables_have_defined_results(spark):
     codes, _ = vector_codes.compress_vectors(spark.createDataFrame([], SCHEMA))
     assert codes.count() == 0
