@@ -9,6 +9,7 @@ absent and a variant null for JSON null.
 from __future__ import annotations
 
 import re
+import uuid
 
 from liftoff.functions import sql_literal
 
@@ -18,6 +19,10 @@ _PLAIN_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 _JSON_SPACE = "' \\t\\n\\r'"
 
 
+# What a body cannot hold: it marks the end of the text that is parsed.
+_END = uuid.uuid4().hex
+
+
 def json_path(name: str) -> str:
     """Variant path literal for the top-level key ``name``."""
     if _PLAIN_NAME.match(name):
@@ -31,13 +36,14 @@ def parse_document(body: str) -> str:
 
     Empty, blank, truncated, single-quoted or non-object text gives NULL, and so
     does anything after the object.  The body is parsed once, as the first of two
-    array elements: with trailing text the array is unreadable or has another
-    shape, while a parser given the body alone would accept it.
+    array elements, of which the second is a word that no body knows: with text
+    after the object the array is unreadable or its second element another one,
+    while a parser given the body alone would accept it.
     """
     trimmed = f"trim(BOTH {_JSON_SPACE} FROM {body})"
     return (
-        f"(CASE WHEN {trimmed} LIKE '{{%}}' THEN transform(array(try_parse_json(concat('[', {body}, ',0]'))),"
-        " a -> CASE WHEN try_variant_get(a, '$[1]', 'string') = '0' AND try_variant_get(a, '$[2]', 'variant') IS NULL"
+        f"(CASE WHEN {trimmed} LIKE '{{%}}' THEN transform(array(try_parse_json(concat('[', {body}, ',\"{_END}\"]'))),"
+        f" a -> CASE WHEN try_variant_get(a, '$[1]', 'string') = '{_END}'"
         " THEN try_variant_get(a, '$[0]', 'variant') END)[0] END)")
 
 

@@ -70,14 +70,18 @@ def rank_all(df: DataFrame, value: str, rank_col: str = "rank",
     ranged = spark.read.parquet(path)
     totals = ranged.groupBy("_range").agg(F.sum("_n").alias("_total"))
     offsets = totals.select(
-        "_range",
+        "_range", "_total",
         F.coalesce(F.sum("_total").over(Window.orderBy("_range").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = ranged.join(F.broadcast(offsets), "_range").select(
-        "_rank_value",
+    ranks = ranged.join(F.broadcast(offsets.drop("_total")), "_range").select(
+        "_rank_value", "_n",
         (F.lit(1) + F.col("_offset") + F.coalesce(F.sum("_n").over(within), F.lit(0)))
         .cast("long").alias(rank_col),
     )
-    joined = df.join(ranks, F.col(value).eqNullSafe(F.col("_rank_value")))
-    return joined.drop("_rank_value")
+    total = offsets.agg(F.max_by(F.col("_offset") + F.col("_total"), "_range")).first()[0] or 0
+    often = F.col("_n") * ranges > total
+    ranked = F.col(value).eqNullSafe(F.col("_rank_value"))
+    hot = F.broadcast(spark.createDataFrame(ranks.where(often).collect(), ranks.schema))
+    rest = df.join(hot, ranked, "left_anti").join(ranks.where(~often), ranked)
+    return df.join(hot, ranked).unionByName(rest).drop("_rank_value", "_n")

@@ -13,24 +13,28 @@ order, ``doc_seq`` by default) and:
 
 Written folders cut the lineage between the steps, so a failed step is redone
 from files, never from the store it is appending to.  Rerunning a run (same
-``run_id``) or a retry after a partial append adds only keys still missing.
+``run_id``) or a retry after a partial append adds only keys still missing.  A
+run that was stopped while it appended leaves a marker: done again, it also
+counts as inserted what its stopped attempt had stored.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from liftoff.files import exists, put_marker, remove_own
 from liftoff.operators.dedup import first_arrival_per_key, new_keys
 from liftoff.operators.enrich import to_stored_rows
 from liftoff.operators.store import LaunchStore
 from liftoff.operators.validate import DEFAULT_REQUIRED, classify_documents
 from liftoff.session import configure_session
+from liftoff.sources.http import fetch_urls
 from liftoff.sources.polls import POLL_ORDER, fetched_documents, poll_documents
 
 
@@ -79,10 +83,10 @@ def _run_folder(path: str, run_id: str) -> str:
     return f"{path}/run_id={run_id}"
 
 
-def _write_run(df: DataFrame, path: str, run_id: str) -> None:
+def _write_run(df: DataFrame, path: str, run_id: str, mode: str = "overwrite") -> None:
     """Replace the run's folder, also when ``df`` is empty: a rerun of a run
-    must never find the record of an earlier attempt."""
-    df.write.mode("overwrite").parquet(_run_folder(path, run_id))
+    must never find the record of an earlier, finished attempt."""
+    df.write.mode(mode).parquet(_run_folder(path, run_id))
 
 
 def _read_run(store: LaunchStore, path: str, run_id: str) -> DataFrame:
@@ -93,7 +97,7 @@ def run_outcomes(store: LaunchStore, run_id: str, source: str = "documents",
                  order: Sequence[str] = ("doc_seq",), key: str = "id") -> DataFrame:
     lines = _read_run(store, _lines_path(store, source), run_id)
     inserted = _read_run(store, _inserted_path(store, source), run_id).select(
-        *order, F.lit(True).alias("_inserted"))
+        *order, F.lit(True).alias("_inserted")).distinct()  # attempts may have chosen the same line
     return lines.join(inserted, on=list(order), how="left").select(
         "*",
         F.when(F.col("reject_reason").isNotNull(), "rejected")
@@ -107,24 +111,28 @@ def ingest_documents(documents: DataFrame, store: LaunchStore, *,
                      required: Sequence[str] = DEFAULT_REQUIRED, body: str = "body",
                      keep_rejected: Sequence[str] = ("source_file", "body"),
                      seed: int = 42, source: str = "documents",
-                     count_field: str = "payloads") -> IngestResult:
+                     count_field: str = "payloads", stored_order: bool = False) -> IngestResult:
     """Append every valid landed line whose key is not stored yet; first write wins.
 
     ``order`` names the arrival columns (unique per line); among new lines of
     one key the smallest arrival wins.  ``run_time`` is the ingestion time
     stamped on the new rows (default 2024-01-01 00:00:00 UTC).  The store must
-    exist (``LaunchStore.ensure``).
+    exist (``LaunchStore.ensure``).  ``run_id`` stands for these very lines.
+
+    ``stored_order`` says that the arrival columns are read from storage.  Where
+    they are numbered while reading they can differ from scan to scan, so all
+    steps then use one written copy of the lines, which goes when the run ends.
     """
     spark = configure_session(store.spark)
     run_id = run_id or new_run_id()
     order = tuple(order)
     keep = [c for c in keep_rejected if c in documents.columns and c not in order and c != key]
-    # Arrival columns may be numbered while reading, and differ from scan to scan.
-    # All steps therefore use one written copy of the lines.
-    used = [c for c in documents.columns if c in (*order, *keep, body)]
-    landed = f"{_lines_path(store, source)}-landed"
-    _write_run(documents.select(used), landed, run_id)
-    documents = _read_run(store, landed, run_id)
+    copy = None
+    if not stored_order:
+        used = [c for c in documents.columns if c in (*order, *keep, body)]
+        copy = f"{store.root}/landed-lines/{uuid.uuid4().hex}"
+        documents.select(used).write.parquet(copy)
+        documents = spark.read.parquet(copy)
     classified = classify_documents(documents, body, key, required, count_field)
 
     # Step 1: the per-line record, narrow except for rejected lines.
@@ -137,11 +145,15 @@ def ingest_documents(documents: DataFrame, store: LaunchStore, *,
     # Step 2: the earliest line of each key that is not stored yet.
     valid = lines.where(F.col("reject_reason").isNull()).select(key, *order)
     winners = new_keys(first_arrival_per_key(valid, key, order), store.keys(), key)
-    _write_run(winners.select(*order, key), _inserted_path(store, source), run_id)
+    appending = f"{_run_folder(_inserted_path(store, source), run_id)}/_APPENDING"
+    resumed, attempt = exists(spark, appending), uuid.uuid4().hex
+    _write_run(winners.select(*order, key, F.lit(attempt).alias("attempt")), _inserted_path(store, source), run_id,
+               mode="append" if resumed else "overwrite")
     inserted = _read_run(store, _inserted_path(store, source), run_id)
+    put_marker(spark, appending)
 
-    # Step 3: enrich only the winning lines and append them.
-    chosen = documents.join(inserted.select(*order), on=list(order), how="left_semi")
+    # Step 3: enrich only the lines chosen now and append them.
+    chosen = documents.join(inserted.where(F.col("attempt") == attempt).select(*order), on=list(order), how="left_semi")
     rows = to_stored_rows(
         classify_documents(chosen, body, key, required, count_field).where("reject_reason IS NULL"),
         run_time=run_time, key=key, seed=seed, count_field=count_field)
@@ -151,9 +163,13 @@ def ingest_documents(documents: DataFrame, store: LaunchStore, *,
     counts = lines.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected")).first()
-    n_inserted = inserted.count()
-    if appended.get["n"] != n_inserted:
-        raise RuntimeError(f"run {run_id} chose {n_inserted} new lines but stored {appended.get['n']}")
+    n_chosen, n_inserted = inserted.agg(
+        F.count_if(F.col("attempt") == attempt), F.count_distinct(key) if resumed else F.count(key)).first()
+    if appended.get["n"] != n_chosen:
+        raise RuntimeError(f"run {run_id} chose {n_chosen} new lines but stored {appended.get['n']}")
+    remove_own(spark, appending)
+    if copy:
+        remove_own(spark, copy)
     return IngestResult(run_id=run_id, inserted=n_inserted,
                         duplicate=counts["n"] - counts["rejected"] - n_inserted,
                         rejected=counts["rejected"], store=store, source=source,
@@ -261,10 +277,6 @@ def _path_has_data(spark, path: str) -> bool:
     return True
 
 
-__all__ = ["IngestResult", "PipelineResult", "ingest_documents", "ingest_in_runs",
-           "run_outcomes", "run_pipeline", "run_progress"]
-
-
 def ingest_polls(polls: DataFrame, store: LaunchStore, *, order: Sequence[str] = POLL_ORDER,
                  **options) -> tuple[IngestResult, dict[str, int]]:
     """Ingest the documents of all successful polls, and count the failed polls per reason.
@@ -274,3 +286,31 @@ def ingest_polls(polls: DataFrame, store: LaunchStore, *, order: Sequence[str] =
     failures = poll_documents(polls).where("NOT fetched").groupBy("failure").count().collect()
     result = ingest_documents(fetched_documents(polls), store, order=order, source="polls", **options)
     return result, {row["failure"]: row["count"] for row in failures}
+
+
+def fetch_and_ingest(requests: DataFrame, store: LaunchStore, *, run_id: str | None = None,
+                     fetch: Callable[[DataFrame], DataFrame] = fetch_urls, order: Sequence[str] = POLL_ORDER,
+                     **options) -> tuple[IngestResult, DataFrame]:
+    """Fetch every request, land the answers, ingest the launches among them, and tell what became of each request.
+
+    ``fetch`` turns requests into answers in the shape of a poll log.  All answers
+    are written beside the store, failed ones with their reason, before any is
+    ingested; a run that is done again takes the written answers and sends no
+    second request.  The returned rows have the ``order`` columns, a ``status``
+    (``failed``, ``rejected``, ``inserted`` or ``duplicate``), the key and the reason.
+    """
+    spark = configure_session(store.spark)
+    run_id = run_id or new_run_id()
+    path = f"{store.root}/answers/run_id={run_id}"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        answers = fetch(requests)
+        if "polled_at" not in answers.columns:
+            answers = answers.withColumnRenamed("fetched_at", "polled_at")
+        poll_documents(answers).write.mode("overwrite").parquet(path)
+    answers = spark.read.parquet(path)
+    result = ingest_documents(answers.where("fetched").drop("fetched", "failure", "id"), store, run_id=run_id, order=order,
+                              source="requests", stored_order=True, **options)
+    failed = answers.where("NOT fetched").select(
+        *order, F.lit("failed").alias("status"), F.lit(None).cast("string").alias("id"), F.col("failure").alias("reason"))
+    return result, failed.unionByName(result.outcomes().select(
+        *order, "status", "id", F.col("reject_reason").alias("reason")))

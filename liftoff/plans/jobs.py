@@ -10,6 +10,7 @@ Each job returns a DataFrame read after its writes have finished.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftoff.functions import expr
 from liftoff.functions.draws import uniform_draw
@@ -29,13 +30,13 @@ from liftoff.operators.validate import (
     required_field_check as _required_field_check,
     valid_documents as _valid_documents,
 )
-from liftoff.plans import reports
+from liftoff.plans import changes, reports
 from liftoff.plans.fields import extract_json_fields as _extract_json_fields
 from liftoff.plans.fields import launch_fields, launch_site_values
-from liftoff.plans.ingest import ingest_documents, ingest_in_runs, ingest_polls, run_pipeline, run_progress
+from liftoff.plans.ingest import fetch_and_ingest, ingest_documents, ingest_in_runs, ingest_polls, run_pipeline, run_progress
 from liftoff.plans.quality import field_quality
 from liftoff.plans.suite import export_report_suite
-from liftoff.schema import MASS, STORED_COLUMNS
+from liftoff.schema import MASS, RAW, STORED_COLUMNS
 from liftoff.session import configure_session, work_dir
 from liftoff.sources import documents as docsrc
 from liftoff.sources.http import land_urls
@@ -104,7 +105,7 @@ def valid_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines, written to the quarantine beside a store and read back."""
     store = scratch_store(spark, tables_dir, "rejects", seed_from_stored=True)
-    result = ingest_documents(landed(spark, tables_dir), store)
+    result = ingest_documents(landed(spark, tables_dir), store, stored_order=True)
     return store.rejects(run_id=result.run_id).select(
         "doc_seq", "source_file", "body", "reject_reason")
 
@@ -180,13 +181,13 @@ def ensure_stored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def idempotent_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = scratch_store(spark, tables_dir, "insert")
-    ingest_documents(landed(spark, tables_dir), store)
+    ingest_documents(landed(spark, tables_dir), store, stored_order=True)
     return store.table()
 
 
 def insert_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = scratch_store(spark, tables_dir, "outcomes")
-    result = ingest_documents(landed(spark, tables_dir), store)
+    result = ingest_documents(landed(spark, tables_dir), store, stored_order=True)
     return result.outcomes().select("doc_seq", "id", "status", "reject_reason")
 
 
@@ -195,13 +196,13 @@ def summary_view_after_append(spark: SparkSession, tables_dir: str) -> DataFrame
     are not checked on ingest, so the view reads unreadable ones as unknown."""
     store = scratch_store(spark, tables_dir, "view")
     store.replace_summary_view(strict=False)
-    ingest_documents(landed(spark, tables_dir), store)
+    ingest_documents(landed(spark, tables_dir), store, stored_order=True)
     return store.summary()
 
 
 def launch_ingest_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = scratch_store(spark, tables_dir, "pipeline")
-    result = run_pipeline(landed(spark, tables_dir), store,
+    result = run_pipeline(landed(spark, tables_dir), store, stored_order=True,
                           export_dir=f"{store.root}/reports")
     return result.counts()
 
@@ -210,7 +211,8 @@ def replay_ingest_restarts(spark: SparkSession, tables_dir: str, runs_per_call:
     """Daily runs by landing day; each call resumes from the saved progress."""
     store = scratch_store(spark, tables_dir, "replay")
     documents = landed(spark, tables_dir)
-    while ingest_in_runs(documents, store, "to_date(landed_at)", max_runs=runs_per_call) is not None:
+    while ingest_in_runs(documents, store, "to_date(landed_at)", max_runs=runs_per_call,
+                         stored_order=True) is not None:
         pass
     return store.table()
 
@@ -219,7 +221,7 @@ def ingest_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines ingested as daily runs by landing day, then the store's run
     records read back: per run, inserted, duplicate and rejected counts."""
     store = scratch_store(spark, tables_dir, "history")
-    ingest_in_runs(landed(spark, tables_dir), store, "to_date(landed_at)")
+    ingest_in_runs(landed(spark, tables_dir), store, "to_date(landed_at)", stored_order=True)
     return (run_progress(store).select("run", "inserted", "duplicate", "rejected", "batch_run_id")
             .orderBy("run"))
 
@@ -241,10 +243,41 @@ def url_fetch_table(spark: SparkSession, tables_dir: str, timeout_s: float = 5.0
 
 def poll_ingest_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = scratch_store(spark, tables_dir, "polls")
-    ingest_polls(polls(spark, tables_dir), store, keep_rejected=("poll_id", "body"))
+    ingest_polls(polls(spark, tables_dir), store, keep_rejected=("poll_id", "body"),
+                 stored_order=True)
     return store.table()
 
 
+def fetch_land_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every request of the poll log, whose recorded answers stand in for the network."""
+    store = scratch_store(spark, tables_dir, "requests")
+    _, fates = fetch_and_ingest(polls(spark, tables_dir), store, fetch=lambda requests: requests)
+    return fates.select("poll_id", "status", "id")
+
+
+# -- launches that changed, or were missed, at the source ---------------------------
+
+def changed_since_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.changed_since_stored(stored(spark, tables_dir), landed(spark, tables_dir))
+
+
+def refresh_stored_launches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table after it was brought up to date with the newest landed documents."""
+    store = scratch_store(spark, tables_dir, "refresh")
+    changes.refresh_stored_launches(store, landed(spark, tables_dir))
+    return store.table()
+
+
+def launch_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.version_history(landed(spark, tables_dir))
+
+
+def missed_launches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranges of flight numbers that neither the stored launches nor any successful poll holds."""
+    answers = polls(spark, tables_dir).where("status_code BETWEEN 200 AND 299").select("body")
+    return changes.missed_numbers(stored(spark, tables_dir).select(F.col(RAW).alias("body")).union(answers))
+
+
 # -- reports over the stored table -----------------------------------------------
 
 def extract_json_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,7 +337,7 @@ def adhoc_sql(spark: SparkSession, tables_dir: str,
 
 def _after_ingest(spark: SparkSession, tables_dir: str, purpose: str) -> DataFrame:
     store = scratch_store(spark, tables_dir, purpose)
-    ingest_documents(landed(spark, tables_dir), store)
+    ingest_documents(landed(spark, tables_dir), store, stored_order=True)
     return store.table()
 
 

@@ -38,10 +38,13 @@ FETCH_FIELDS = [
 ]
 
 
-def fetch_urls(requests: DataFrame, url_col: str = "url", timeout_s: float = 10.0) -> DataFrame:
+def fetch_urls(requests: DataFrame, url_col: str = "url", timeout_s: float = 10.0,
+               schemes: tuple[str, ...] = ("http", "https")) -> DataFrame:
     """``requests`` with the fetch result columns of ``FETCH_FIELDS`` added.
 
     Input columns named like a result column are replaced by the fetch result.
+    An address of another scheme than ``schemes`` is an error of its row and is
+    not opened: addresses found in data could name files of the executors.
     """
     # Defined here so the batch function ships whole to the Python workers.
     def fetch_one(url: str | None, timeout_s: float) -> dict:
@@ -51,9 +54,11 @@ def fetch_urls(requests: DataFrame, url_col: str = "url", timeout_s: float = 10.
                "content_type": None, "body": None, "error": None}
         if url is None or not str(url).strip():
             out["error"] = "no url"
+        elif str(url).strip().partition(":")[0].lower() not in schemes:
+            out["error"] = "scheme not allowed"
         else:
             try:
-                with urllib.request.urlopen(str(url), timeout=timeout_s) as response:
+                with urllib.request.urlopen(str(url).strip(), timeout=timeout_s) as response:
                     # A non-HTTP URL (file://) has no status; reading it whole counts as 200.
                     status = getattr(response, "status", None)
                     out["status_code"] = int(status) if status is not None else 200
@@ -86,7 +91,7 @@ def fetch_urls(requests: DataFrame, url_col: str = "url", timeout_s: float = 10.
     return requests.select(*keep_names).mapInPandas(fetch_batches, schema)
 
 
-def land_urls(requests: DataFrame, url_col: str = "url", timeout_s: float = 10.0) -> DataFrame:
+def land_urls(requests: DataFrame, url_col: str = "url", timeout_s: float = 10.0, **options) -> DataFrame:
     """Every distinct URL of ``requests``, fetched once and written before it is returned.
 
     The rows have the shape of a poll log (``polled_at``, the URL and the
@@ -94,6 +99,6 @@ def land_urls(requests: DataFrame, url_col: str = "url", timeout_s: float = 10.0
     request again.
     """
     path = work_dir(requests.sparkSession, "fetched-urls")
-    fetch_urls(requests.select(url_col).distinct(), url_col, timeout_s).withColumnRenamed(
+    fetch_urls(requests.select(url_col).distinct(), url_col, timeout_s, **options).withColumnRenamed(
         "fetched_at", "polled_at").write.parquet(path)
     return requests.sparkSession.read.parquet(path)

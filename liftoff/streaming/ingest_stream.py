@@ -109,13 +109,15 @@ def run_ingest_stream(stream: DataFrame, store: LaunchStore, checkpoint: str, *,
     run = StreamRun()
     lock = threading.Lock()
     tag = checkpoint.rstrip("/").rsplit("/", 1)[-1]
+    # Only what ``prepare`` adds can differ when a batch is read again.
+    ingest_options.setdefault("stored_order", prepare is None)
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         with lock:
             if max_batches is not None and len(run.batches) >= max_batches:
                 raise BatchBudgetReached(f"batch budget of {max_batches} used")
         session = configure_session(batch.sparkSession)
-        batch_store = LaunchStore(session, store.root, store.table_name, store.view_name)
+        batch_store = LaunchStore(session, store.root, store.table_name, store.view_name, store.buckets)
         if prepare is not None:
             batch = prepare(batch)
         result = ingest_documents(batch, batch_store, run_time=run_time,

@@ -98,9 +98,10 @@ def test_iso_text_of_timestamp(spark):
 
 def test_parse_document_accepts_objects_only(spark):
     bodies = ['{"id":"a"}', '  {"id":"a"}\n', "", "   ", '{"id":', "<html></html>",
-              "[1]", "null", "{'id':'a'}", '{"id":"a"} trailing', None]
+              "[1]", "null", "{'id':'a'}", '{"id":"a"} trailing',
+              '{"id":"a"},0]}', '{"id":"a"},0] {"id":"b"}', None]
     got = _eval(spark, bodies, lambda b: f"{parse_document(b)} IS NOT NULL")
-    assert got == [True, True] + [False] * 9
+    assert got == [True, True] + [False] * 11
 
 
 def test_repeated_key_keeps_last_value(spark):

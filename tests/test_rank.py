@@ -110,3 +110,12 @@ def test_rank_all_does_not_depend_on_exchange_reuse(spark):
         assert ranked.count() == 400_000
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_a_value_of_half_the_rows_stays_where_it_is(spark):
+    rows = [(i, 0 if i % 2 else i) for i in range(400)]
+    ranked = rank_all(spark.createDataFrame(rows, "i int, v int"), "v", ranges=8)
+    assert {r.i: r["rank"] for r in ranked.collect()} == {
+        i: 1 + sum(other > v for _, other in rows) for i, v in rows}
+    joins = [line for line in ranked._jdf.queryExecution().executedPlan().toString().splitlines() if "BroadcastHashJoin" in line]
+    assert any("Inner" in line for line in joins) and any("LeftAnti" in line for line in joins)

@@ -18,7 +18,9 @@ from liftoff.sources.documents import JSON_LINES_ORDER, read_json_lines
 from liftoff.sources.http import fetch_urls, land_urls
 from liftoff.sources.jdbc import (
     append_new_keys,
+    key_boundaries,
     key_range_predicates,
+    query_database,
     read_stored_table,
     write_new_table,
 )
@@ -52,7 +54,7 @@ def test_fetch_urls_on_executors(spark, tmp_path):
     good.write_text('{"id":"x1"}')
     urls = [(1, good.as_uri()), (2, (tmp_path / "missing.json").as_uri()), (3, None), (4, "not a url")]
     df = spark.createDataFrame(urls, "poll_id bigint, url string").repartition(2)
-    got = {r.poll_id: r for r in fetch_urls(df, timeout_s=2).collect()}
+    got = {r.poll_id: r for r in fetch_urls(df, timeout_s=2, schemes=("file", "http")).collect()}
     assert got[1].body == '{"id":"x1"}' and got[1].error is None
     assert got[2].body is None and got[2].error
     assert got[3].error == "no url"
@@ -66,7 +68,7 @@ def test_fetched_urls_are_landed_once_and_ingested(spark, tmp_path):
     files["good"].write_text('{"id":"x1","name":"first"}')
     files["bad"].write_text("<html>down</html>")
     urls = [(files[name].as_uri(),) for name in ("good", "good", "bad", "gone", "good")]
-    landed = land_urls(spark.createDataFrame(urls, "url string"), timeout_s=2)
+    landed = land_urls(spark.createDataFrame(urls, "url string"), timeout_s=2, schemes=("file",))
     files["good"].write_text('{"id":"x2"}')  # a second request would see this
     assert landed.count() == 3
     store = LaunchStore(spark, work_dir(spark, "fetched"), table_name="t_fetched")
@@ -117,6 +119,32 @@ def test_jdbc_round_trip_and_idempotent_append(spark):
     assert sorted(map(tuple, final.collect())) == sorted(rows)
 
 
+def test_sql_runs_where_the_launches_lie(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = [(f"k{i:02d}", dt.datetime(2023, 12, 31, 23, 59, 59 - i % 2) + dt.timedelta(seconds=i), None if i == 9 else i, 0,
+             json.dumps({"id": f"k{i:02d}", "success": "maybe"})) for i in range(20)]
+    write_new_table(spark.createDataFrame(rows, STORED_SCHEMA), url, "LAUNCHES", props, column_types="id VARCHAR(64)")
+    assert sorted(key_boundaries(spark, url, "LAUNCHES", ranges=4, properties=props)) == ["k05", "k10", "k15"]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = query_database(spark, """
+            SELECT id, average_payload_mass FROM raw_launches JOIN launch_aggregates_view
+            ON simulated_total_payload_mass_kg > average_payload_mass
+            WHERE fetched_at_timestamp >= TIMESTAMP_NTZ'2024-01-01 00:00:10'""", url, "LAUNCHES", ranges=4, properties=props)
+        assert {tuple(r) for r in got.collect()} == {
+            (r[0], 181 / 19) for r in rows if r[1] >= dt.datetime(2024, 1, 1, 0, 0, 10) and r[2] and r[2] > 181 / 19}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    scans = [line for line in got._jdf.queryExecution().toString().split("\n") if "Scan JDBCRelation" in line]
+    assert any("PushedFilters: [*IsNotNull(fetched_at_timestamp)" in line for line in scans)
+    assert not any("raw_data" in line.rpartition("ReadSchema")[2] for line in scans)
+    assert not spark.catalog.tableExists("raw_launches")
+    total = query_database(spark, "SELECT * FROM launch_aggregates_view", url, "LAUNCHES", properties=props).first()
+    assert (total.total_launches, total.total_successful_launches) == (20, 0)
+
+
 def test_report_export_round_trip(spark):
     docs = [
         ("L1", RUN_TIME, 9000, 0, json.dumps({"id": "L1", "name": "A\tB", "date_utc": "2020-01-01T00:00:00Z",
