@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftoff.llm.common import landed, read_documents
+from liftoff.llm.common import free_name, landed, read_documents
 from liftoff.session import work_dir
 
 
@@ -89,7 +89,8 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with exactly one row of every text: one with the largest id, or without any if none has one."""
     # Ids can repeat or be null, so rows are told apart by a key that is written with them.
-    rows = landed(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")
+    key = free_name(docs, "_row")
+    rows = landed(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-rows")
     kept = rows.groupBy(F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).alias("_digest")).agg(
-        F.max(F.struct(F.col("doc_id").cast("long"), "_row")).alias("_last")).select("_last._row")
-    return rows.join(kept.hint("merge"), "_row", "left_semi").drop("_row")
+        F.max(F.struct(F.col("doc_id").cast("long"), key)).alias("_last")).select(f"_last.{key}")
+    return rows.join(kept.hint("merge"), key, "left_semi").drop(key)

@@ -73,8 +73,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        #: A text that spells one of these is encoded whole, as the tokenizer finds them before anything else.
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.words, self.parts = Remembered(self._word), Remembered(self._part)
 
     def _whole(self, text: str) -> bytes:
@@ -96,6 +97,8 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
+        if any(token in text for token in self.added):
+            return self._whole(text)
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
             self.parts.clear()

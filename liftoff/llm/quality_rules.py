@@ -41,7 +41,7 @@ RULES = (
     Rule("word_length", "word_chars < 2 * n_words OR word_chars > 15 * n_words"),
     Rule("exclamations", "5 * regexp_count(text, '[!?]{2,}') > n_words"),
     Rule("capitals", "2 * length(regexp_replace(text, '[^\\\\p{Lu}]+', '')) > word_chars"),
-    Rule("few_distinct_words", "size(array_distinct(words)) < 0.1 * n_words AND n_words < 2000"),
+    Rule("few_distinct_words", "size(array_distinct(words)) < least(0.1 * n_words, 4.5 * sqrt(n_words))"),
     Rule("no_letters", "size(filter(words, x -> x rlike '\\\\p{L}')) < 0.6 * n_words"),
 )
 

@@ -15,7 +15,8 @@ short to repeat by itself can stand in any number of documents, so where many
 suffixes share one part, their windows are hashed and counted one by one instead.
 
 Rules: texts are taken as UTF-8; null counts as empty.  Strings never cross
-documents.  Rows that repeat a document repeat its text, so all of it goes.
+documents.  Rows that repeat a document repeat its text, so all of it goes.  A
+document without an id takes no part and stays whole; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from liftoff.llm.hashing import mix, prefix_hashes, span_hashes
 
 LENGTH = 400
 GRAM = 64  # bytes hashed to choose an anchor
+_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 STEP = 128  # windows tied to one anchor are told apart by their distance to it, in such steps
 MERGED = 1000  # ranges with one shared part that a task merges; the windows of larger groups are counted
 
@@ -217,7 +219,7 @@ def repeated_windows(merged: list[tuple[int, bytes, tuple]], length: int) -> np.
         there = np.flatnonzero((nearest <= j) & (j <= reach))
         if len(there) > 1:
             block = np.cumsum(known < length - j).astype(np.uint64)
-            _, at, counts = np.unique(mix(front ^ mix(block))[there], return_inverse=True, return_counts=True)
+            _, at, counts = np.unique(mix(front + _FACTOR * mix(block))[there], return_inverse=True, return_counts=True)
             out[there, j] = counts[at] > 1
     return out
 
@@ -280,7 +282,7 @@ def _counted(ranges: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id`` and the byte ``spans`` (start, end) that repeated strings of ``length`` bytes cover."""
-    ranges = landed(_ranges(docs, length), "anchored-ranges")
+    ranges = landed(_ranges(docs.where("doc_id IS NOT NULL"), length), "anchored-ranges")
     shared = landed(ranges.groupBy("shared").agg(
         F.count(F.lit(1)).alias("n"), (F.min("reached") != F.max("reached")).alias("differ")
     ).where("n > 1").select("shared", "differ", (F.col("n") > MERGED).alias("large")), "shared-parts")
