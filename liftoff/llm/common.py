@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from liftoff.session import work_dir
@@ -23,6 +25,18 @@ def landed(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, purpose: str, key: str) -> DataFrame:
+    """Like ``landed``, as a table in buckets of ``key``: joins on it move only their other side.
+
+    ``df`` should already be dealt out by ``key`` to as many partitions as a shuffle has.
+    """
+    spark = df.sparkSession
+    table = f"{purpose.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+    df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key).sortBy(key).option(
+        "path", work_dir(spark, purpose)).saveAsTable(table)
+    return spark.table(table)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or a longer one if ``df`` has a column of that name."""
     taken = {column.lower() for column in df.columns}

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftoff.llm.common import landed, read_documents
+from liftoff.llm.common import bucketed, landed, read_documents
 from liftoff.llm.components import connected_components
 from liftoff.llm.hashing import LOWER, mix, ngram_hashes, word_hashes
 
@@ -235,8 +235,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     counts = _cell_counts(described)
     sets = described.where("digest IS NOT NULL").select("doc_id", "size", "digest")
     groups = landed(sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("node")), "distinct-sets")
-    firsts = landed(_first_shingles(docs, counts, words, percent).join(
-        groups.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), "first-shingles")
+    # Sketches are large and are looked up by document for every round of pairs, so only the pairs should move.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts = bucketed(_first_shingles(docs, counts, words, percent).repartition(partitions, "doc_id").join(
+        groups.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), "first-shingles", "doc_id")
     lists = landed(_lists(firsts, _boundary(firsts, percent), percent), "lists")
 
     links = _links(lists.where("entry.node <> hub.node").where(_similar_at_most("entry", "hub", percent)).select(
