@@ -4,8 +4,11 @@ The split pattern cuts a text into words.  Each task keeps the ids of words it
 has met; new words are encoded together by a recursive DuckDB query over their
 byte tokens: adjacent tokens join the merge table, every word contracts its
 leftmost pair of lowest rank, and words leave the recursion once no pair is
-left.  Decoding joins the ids with the vocabulary and concatenates their bytes
-in order.
+left.  In a very long word, such as a text without spaces or an encoded file, one
+pair at a time would take time by the square of its length.  There every pair
+contracts that no other contraction can reach before it, which gives the same
+ids (see ``ENCODE_LONG``).  Decoding joins the ids with the vocabulary and
+concatenates their bytes in order.
 
 Rules: null text counts as empty and has no ids.  Special tokens do not exist:
 their strings are ordinary text.  Repeated rows are encoded each time.
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import os
+import tempfile
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,6 +35,7 @@ from liftoff.llm.common import read_documents
 SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 REMEMBERED_WORDS = 400_000
+LONG_WORD = 500  # characters from which a word is contracted at many places at once
 
 ENCODE = """
 WITH RECURSIVE state(word, tokens) USING KEY (word) AS (
@@ -49,6 +54,41 @@ WITH RECURSIVE state(word, tokens) USING KEY (word) AS (
 SELECT tokens FROM state ORDER BY word
 """
 
+#: A contraction changes what happens at a pair only if it ends in a token that
+#: covers both places, and none is longer than ``reach`` bytes.  So a pair is next
+#: if no pair within reach has a lower rank, or the same one further left.  The
+#: latter may contract together, every other one where they overlap, unless the
+#: token they make can at once be part of one with a lower rank (``early``).
+ENCODE_LONG = """
+WITH RECURSIVE state(word, place, token) USING KEY (word, place) AS (
+    SELECT word, place, token FROM letters
+    UNION
+    (WITH pairs AS (
+        SELECT word, place, next, merged, early, row_number() OVER (PARTITION BY word ORDER BY place) AS number
+        FROM (SELECT word, place, token AS first, lead(token) OVER following AS second, lead(place) OVER following AS next
+              FROM recurring.state WHERE token >= 0 WINDOW following AS (PARTITION BY word ORDER BY place))
+        LEFT JOIN merges USING (first, second)
+    ), near AS (
+        SELECT *, merged = min(merged) OVER (
+                      PARTITION BY word ORDER BY place RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING) AS lowest,
+               early AND merged = min(merged) OVER (
+                      PARTITION BY word ORDER BY place RANGE BETWEEN {reach} PRECEDING AND 1 PRECEDING) AS waits,
+               lag(merged) OVER (PARTITION BY word ORDER BY place) IS NOT DISTINCT FROM merged AS goes_on
+        FROM pairs
+    ), rows AS (
+        -- where the row of overlapping pairs began, and whether its first pair is next
+        SELECT *, max(CASE WHEN NOT goes_on THEN {{'at': number, 'next': lowest}} END) OVER (
+            PARTITION BY word ORDER BY place ROWS UNBOUNDED PRECEDING) AS start
+        FROM near
+    ), chosen AS (
+        SELECT word, place, next, merged FROM rows
+        WHERE lowest AND start.next AND (number - start.at) % 2 = 0 AND NOT coalesce(waits, false)
+    )
+    SELECT word, place, merged FROM chosen UNION ALL SELECT word, next, -1 FROM chosen)
+)
+SELECT list(token ORDER BY place) AS tokens FROM state WHERE token >= 0 GROUP BY word ORDER BY word
+"""
+
 DECODE = """
 SELECT array_to_string(list(bytes ORDER BY place), '') AS bytes
 FROM (SELECT text, unnest(ids) AS id, generate_subscripts(ids, 1) AS place FROM texts)
@@ -64,11 +104,16 @@ class ByteCodec:
         with open(path, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.db = duckdb.connect()
-        self.db.execute("SET threads = 1; SET memory_limit = '250MB'")
+        spill = os.path.join(tempfile.gettempdir(), f"byte-codec-{os.getpid()}")
+        self.db.execute(f"SET threads = 1; SET memory_limit = '250MB'; SET temp_directory = '{spill}'")
         merges = [(self.ranks[token[:cut]], self.ranks[token[cut:]], rank)
                   for token, rank in self.ranks.items() for cut in range(1, len(token))
                   if token[:cut] in self.ranks and token[cut:] in self.ranks]
-        self._table("merges", pa.table(list(zip(*merges)), names=["first", "second", "merged"]))
+        first, second, merged = map(np.array, zip(*merges))
+        part_of = np.full(max(self.ranks.values()) + 1, np.iinfo(np.int64).max)  # the lowest token that each is part of
+        np.minimum.at(part_of, np.r_[first, second], np.r_[merged, merged])
+        self._table("merges", pa.table({"first": first, "second": second, "merged": merged,
+                                        "early": part_of[merged] <= merged}))
         # One character for each byte, as the engine joins text and not binary values.
         self._table("vocabulary", pa.table({"id": pa.array(self.ranks.values(), pa.int32()),
                                             "bytes": [token.decode("latin-1") for token in self.ranks]}))
@@ -80,7 +125,21 @@ class ByteCodec:
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM incoming")
         self.db.unregister("incoming")
 
+    def _learn_long(self, word: str) -> None:
+        data = word.encode()
+        known = set(data)
+        reach = max(len(token) for token in self.ranks if known.issuperset(token))
+        self.db.register("letters", pa.table({
+            "word": np.zeros(len(data), np.int32), "place": np.arange(len(data), dtype=np.int32),
+            "token": self.bytes[np.frombuffer(data, np.uint8)]}))
+        ids = self.db.sql(ENCODE_LONG.format(reach=reach)).to_arrow_table()["tokens"].combine_chunks()
+        self.words[word] = ids.flatten().to_numpy().astype(np.int32).tobytes()
+
     def _learn(self, words: list[str]) -> None:
+        for word in words:
+            if len(word) > LONG_WORD:
+                self._learn_long(word)
+        words = [word for word in words if len(word) <= LONG_WORD]
         for at in range(0, len(words), 50_000):
             some = words[at:at + 50_000]
             data = [w.encode() for w in some]
