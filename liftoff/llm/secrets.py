@@ -4,8 +4,10 @@ Three patterns find the plain cases: assignments to a telling name, access key
 ids and long hexadecimal strings.  Their values are labelled examples from
 which each kind's format is inferred: the examples form a prefix tree whose
 states are merged where their statistics agree, which gives a probabilistic
-automaton.  Every other long token is then a candidate, kept when an automaton
-gives it a likelihood that the kind's own examples have.
+automaton.  Every other long token is then a candidate.  It is kept when an
+automaton gives it a likelihood that the kind's own examples have, unless it is
+far likelier among the candidates as a whole, which have an automaton too: these
+are mostly ordinary long words, addresses and names.
 
 Only the shapes of values, never the values, are written to the work folder or
 reach the driver.  At most ``EXAMPLES`` of each kind are used, picked by a hash.
@@ -38,6 +40,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 SHORTEST = {"assign": 6, "access": 20, "hex": 24, "format": 16}
 EXAMPLES = 3000
+CLASSES = 12  # of characters in shapes, the end of the value included
+LONGEST = 512  # characters of a value that formats are learned from and compared with
+#: Least ratio of the likelihoods as a secret and as a candidate.  Where many
+#: candidates are secrets it is near 1 for these, and always tiny for ordinary tokens.
+LEAST_RATIO = 0.01
 
 TOKEN_BYTES = np.zeros(256, dtype=bool)
 TOKEN_BYTES[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")] = True
@@ -112,8 +119,9 @@ class FormatAutomaton:
         self.taken = {(s, c): self.passed[t] for s, after in enumerate(self.next) for c, t in after.items()}
         self._merge()
         scores = sorted(self.likelihood(example) for example in examples)
-        #: What all but a hundredth of the examples reach.
+        #: Between these lie all but a hundredth of the examples on either side.
         self.least = scores[len(scores) // 100] if scores else math.inf
+        self.most = scores[-1 - len(scores) // 100] if scores else -math.inf
 
     def _differ(self, a: int, n: int, b: int, m: int) -> bool:
         return abs(a / n - b / m) > self.bound * (1 / math.sqrt(n) + 1 / math.sqrt(m))
@@ -177,7 +185,15 @@ class FormatAutomaton:
         return (total + math.log(self.ended[state] / self.passed[state])) / (len(example) + 1)
 
     def accepts(self, example: str) -> bool:
-        return self.likelihood(example) >= self.least
+        return self.least - 1e-9 <= self.likelihood(example) <= self.most + 1e-9
+
+
+def is_secret(value: str, formats: list[FormatAutomaton], candidates: FormatAutomaton) -> bool:
+    """Whether a shape fits one of ``formats`` and is not far likelier as one of the ``candidates``."""
+    fitting = [f.likelihood(value) for f in formats if f.accepts(value)]
+    # A candidate unlike all examples may still be any row of characters.
+    plain = max(candidates.likelihood(value), -math.log(CLASSES))
+    return bool(fitting) and (max(fitting) - plain) * (len(value) + 1) >= math.log(LEAST_RATIO)
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -194,24 +210,30 @@ def scan(docs: DataFrame) -> DataFrame:
         run, "doc_id long, spans array<struct<kind:string,start:long,end:long,shape:string>>")
 
 
-def learn_formats(scanned: DataFrame, examples: int = EXAMPLES) -> list[FormatAutomaton]:
-    """One automaton for each kind that the patterns found, from at most ``examples`` shapes of that kind.
+def _automaton(scanned: DataFrame, kind: str, examples: int) -> FormatAutomaton:
+    """The format of at most ``examples`` shapes of one kind.
 
-    Shapes too short for a candidate are left out before the choice, so they take no place in it.
+    Shapes too short or too long for a candidate are left out before the choice, so they take no place in it.
     """
-    found = scanned.select("doc_id", F.explode("spans").alias("span")).where(
-        F.char_length("span.shape") >= SHORTEST["format"])
-    formats = []
-    for kind in sorted(set(KINDS) - {"format"}):
-        rows = found.where(F.col("span.kind") == kind).orderBy(
-            F.xxhash64("doc_id", "span.start"), "doc_id", "span.start").limit(examples).select("span.shape").collect()
-        if rows:
-            formats.append(FormatAutomaton([row["shape"] for row in rows]))
-    return formats
+    rows = scanned.select("doc_id", F.explode("spans").alias("span")).where(
+        (F.col("span.kind") == kind) & F.char_length("span.shape").between(SHORTEST["format"], LONGEST)).orderBy(
+        F.xxhash64("doc_id", "span.start"), "doc_id", "span.start").limit(examples).select("span.shape").collect()
+    return FormatAutomaton([row["shape"] for row in rows])
+
+
+def learn_formats(scanned: DataFrame, examples: int = EXAMPLES) -> list[FormatAutomaton]:
+    """One automaton for each kind that the patterns found, from at most ``examples`` shapes of that kind."""
+    formats = (_automaton(scanned, kind, examples) for kind in KINDS if kind != "format")
+    return [f for f in formats if f.passed[0]]
+
+
+def learn_candidates(scanned: DataFrame, examples: int = EXAMPLES) -> FormatAutomaton:
+    """An automaton of the candidates, from at most ``examples`` of them."""
+    return _automaton(scanned, "format", examples)
 
 
-def keep_likely(scanned: DataFrame, formats: list[FormatAutomaton]) -> DataFrame:
-    """``scanned`` without the candidates that no automaton finds likely."""
+def keep_likely(scanned: DataFrame, formats: list[FormatAutomaton], candidates: FormatAutomaton) -> DataFrame:
+    """``scanned`` without the candidates that are not likely to be secrets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         verdicts: dict[str, bool] = {}
@@ -220,7 +242,7 @@ def keep_likely(scanned: DataFrame, formats: list[FormatAutomaton]) -> DataFrame
             for spans in batch["spans"].to_pylist():
                 for value in {s["shape"] for s in spans if s["kind"] == "format"}:
                     if value not in verdicts:
-                        verdicts[value] = any(f.accepts(value) for f in formats)
+                        verdicts[value] = is_secret(value, formats, candidates)
                 kept.append([s for s in spans if s["kind"] != "format" or verdicts[s["shape"]]])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(kept, batch["spans"].type)], names=["doc_id", "spans"])
@@ -233,14 +255,15 @@ def mask_secrets(docs: DataFrame, mask: str = "<secret>") -> DataFrame:
 
     A column ``n_chars`` is brought in line with the new text.
     """
-    formats = learn_formats(landed(scan(docs), "secret-scan"))
+    scanned = landed(scan(docs), "secret-scan")
+    formats, candidates = learn_formats(scanned), learn_candidates(scanned)
 
     def cover(text: str | None) -> str | None:
         if not text:
             return text
         out, at = [], 0
         for kind, start, end, value in find_spans(text):
-            if end > at and (kind != "format" or any(f.accepts(value) for f in formats)):
+            if end > at and (kind != "format" or is_secret(value, formats, candidates)):
                 out += [text[at:start], mask] if start >= at else []
                 at = end
         return "".join(out) + text[at:]
@@ -257,7 +280,6 @@ def mask_secrets(docs: DataFrame, mask: str = "<secret>") -> DataFrame:
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets of every document: counts by pattern and all spans as text."""
     scanned = landed(scan(read_documents(spark, tables_dir)), "secret-scan")
-    formats = learn_formats(scanned)
 
     def text_of(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -265,7 +287,7 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     def count_of(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return keep_likely(scanned, formats).select(
+    return keep_likely(scanned, learn_formats(scanned), learn_candidates(scanned)).select(
         "doc_id", *map(count_of, KINDS[:3]),
         F.sha2(text_of(F.filter("spans", lambda s: s["kind"] != "format")).cast("binary"), 256).alias("base_sha256"),
         text_of(F.col("spans")).alias("spans"), count_of("format"))
