@@ -8,7 +8,8 @@ margin into a probability.
 
 The model is fitted in the driver on at most ``documents`` labelled texts, half
 of them of each class where there are enough.  The sample is drawn by a hash of
-the id, so it is the same in every run.  Scoring runs over every text.
+the id, so it is the same in every run.  Of rows that repeat an id, the first text
+in alphabetical order is learned from.  Scoring runs over every text.
 """
 
 from __future__ import annotations
@@ -145,8 +146,8 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, label: str, features: Feat
         some = known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(room)
         sample = some if sample is None else sample.unionByName(some)
     # At most ``documents`` ids, so sending them to every task is bounded.
-    rows = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "label", F.coalesce("text", F.lit("")).alias("text"))
-    found = sorted(rows.collect(), key=lambda row: row["doc_id"])
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
+    found = sorted(rows.groupBy("doc_id", "label").agg(F.min("text").alias("text")).collect(), key=lambda row: row["doc_id"])
     return fit([r["text"] for r in found], np.array([r["label"] for r in found]),
                counts.get(1, 0) / total, features, **settings)
 

@@ -6,7 +6,8 @@ are kept.  Single words and the n-grams of one to three shapes are the
 indicators; a word equal to the one before it has a shape of its own, so
 repetition shows whatever word is repeated.  The indicators are scaled by their
 log-count ratios and weighed by a hinge-loss model (see ``linear``).  Null and
-empty texts have no words and get the score of the bare model.
+empty texts have no words and get the score of the bare model.  Every row is
+scored by itself, so repeated rows get equal scores; other columns are ignored.
 """
 
 from __future__ import annotations

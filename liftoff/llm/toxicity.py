@@ -1,12 +1,17 @@
 """Toxicity scores by a linear classifier over character n-grams.
 
-The indicators of the n-grams of 4, 6 and 8 lower-cased characters are scaled by
-their naive Bayes log-count ratios (see ``linear``).  Null and empty texts have
-no n-grams and get the score of the bare model.
+The indicators of the n-grams of 5 and 7 lower-cased characters are scaled by
+their naive Bayes log-count ratios (see ``linear``).  Whatever stands between
+letters counts as one space, so a word is known by the same n-grams beside any
+signs.  Null texts count as empty; texts without letters get the score of the
+bare model.  Every row is scored by itself, so repeated rows get equal scores.
+Other columns are ignored by the scores and kept by the filter.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +20,15 @@ from pyspark.sql import functions as F
 from liftoff.llm.common import read_documents
 from liftoff.llm.linear import BITS, LinearModel, fit_on_labels, score_texts
 
-LENGTHS = (4, 6, 8)
+LENGTHS = (5, 7)
+STRENGTH = 2.0  # of the log-count ratios that are used
+GAPS = re.compile(r"[\W\d_]+")
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
 def character_ngrams(text: str) -> np.ndarray:
-    """Hashed features of every n-gram of ``text``, framed by spaces."""
-    codes = np.frombuffer(f" {text} ".lower().encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.uint64)
+    """Hashed features of every n-gram of the letters of ``text``, framed by spaces."""
+    codes = np.frombuffer(GAPS.sub(" ", f" {text} ").lower().encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.uint64)
     grams, out = codes, []
     for n in range(2, max(LENGTHS) + 1):
         grams = grams[:-1] * _FACTOR + codes[n - 1:] if len(codes) >= n else codes[:0]
@@ -32,7 +39,7 @@ def character_ngrams(text: str) -> np.ndarray:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, **settings) -> LinearModel:
     """A model of ``labels.toxic``."""
-    return fit_on_labels(docs, labels, "toxic", character_ngrams, **settings)
+    return fit_on_labels(docs, labels, "toxic", character_ngrams, **{"strength": STRENGTH, **settings})
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
