@@ -91,6 +91,12 @@ def to_timestamp_ntz_strict(text: str) -> str:
     return checked(to_timestamp_ntz(text), text, "timestamp")
 
 
+def microseconds(ts: str) -> str:
+    """Microseconds from 1970 to a zoneless timestamp, as BIGINT, whatever the session time zone."""
+    since = f"CAST({ts} - TIMESTAMP_NTZ'1970-01-01 00:00:00' AS INTERVAL SECOND)"
+    return f"CAST(CAST({since} AS DECIMAL(20, 6)) * 1000000 AS BIGINT)"
+
+
 def iso_text(ts: str) -> str:
     """ISO text of a zoneless timestamp: 'T' separator, six fraction digits when
     the fraction is not zero, no zone suffix ('2024-01-01T00:00:00',

@@ -34,6 +34,7 @@ from liftoff.plans import changes, reports
 from liftoff.plans.fields import extract_json_fields as _extract_json_fields
 from liftoff.plans.fields import launch_fields, launch_site_values
 from liftoff.plans.ingest import fetch_and_ingest, ingest_documents, ingest_in_runs, ingest_polls, run_pipeline, run_progress
+from liftoff.plans.measures import site_turnaround
 from liftoff.plans.quality import field_quality
 from liftoff.plans.suite import export_report_suite
 from liftoff.schema import MASS, RAW, STORED_COLUMNS
@@ -304,6 +305,11 @@ def launch_site_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.launch_site_utilization(launch_fields(stored(spark, tables_dir)))
 
 
+def launch_site_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How quickly each site is used again; unreadable dates are passed over."""
+    return site_turnaround(launch_fields(stored(spark, tables_dir), strict=False))
+
+
 def top_payload_masses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_payload_masses_stored(stored(spark, tables_dir))
 

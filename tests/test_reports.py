@@ -139,4 +139,5 @@ def test_top_k_never_sorts_all_rows_in_one_task(spark):
     plan = _plan(reports.top_payload_masses_stored(stored_frame(spark, GOLDEN)))
     # The k leading values come from a per-partition top-k; no window runs over all rows.
     assert "TakeOrderedAndProject" in plan
-    assert "Window [rank" not in plan.split("TakeOrderedAndProject")[0] or "BroadcastExchange" in plan
+    # That top-k lies below every window of the plan, which prints the last step first.
+    assert plan.count("Window [") == 1 and plan.index("Window [") < plan.index("TakeOrderedAndProject")
