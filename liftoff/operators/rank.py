@@ -19,6 +19,14 @@ def _order(col: Column, descending: bool, nulls_first: bool) -> Column:
     return col.asc_nulls_first() if nulls_first else col.asc_nulls_last()
 
 
+def _not_behind(col: Column, cut, descending: bool, nulls_first: bool) -> Column:
+    """Whether a value ranks no lower than ``cut``."""
+    if cut is None:
+        return col.isNull() if nulls_first else F.lit(True)
+    ahead = col >= F.lit(cut) if descending else col <= F.lit(cut)
+    return col.isNull() | ahead if nulls_first else ahead
+
+
 def top_k_with_ties(df: DataFrame, value: str, k: int = 5, rank_col: str = "rank",
                     descending: bool = True, nulls_first: bool = True) -> DataFrame:
     """Rows whose rank by ``value`` is at most ``k``, every tie at the cut kept.
@@ -27,10 +35,17 @@ def top_k_with_ties(df: DataFrame, value: str, k: int = 5, rank_col: str = "rank
     its own k, then k * partitions rows are merged); a row qualifies exactly
     when its value is among them, and its rank follows from that list alone.
     The rank table has at most k rows, so broadcasting it is bounded.
+
+    The value at the cut is looked up first, by reading that column alone.  As a
+    filter it then spares the scan most other columns, where files tell the range
+    of their values.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     order = _order(F.col(value), descending, nulls_first)
+    leading = df.select(value).orderBy(order).limit(k).collect()
+    if leading:
+        df = df.where(_not_behind(F.col(value), leading[-1][0], descending, nulls_first))
     leaders = df.select(value).orderBy(order).limit(k)
     ranked = leaders.select(
         F.col(value).alias("_rank_value"),

@@ -2,8 +2,9 @@
 
 Each report is written to its own folder with a header line; values are joined
 by tabs, NULL is written as ``None``, integers plainly, rates and hours with
-two decimals and site masses with five.  Reports run in order and the first
-failure stops the suite.
+two decimals and site masses with five.  A large report, such as one of very many
+sites, is written by many tasks; its files in the order of their names hold its
+rows in order.  Reports run in order and the first failure stops the suite.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from liftoff.plans.reports import (
     launch_site_utilization,
     top_payload_masses_stored,
 )
+from liftoff.schema import DELAY, MASS
+from liftoff.session import work_dir
 
 PERFORMANCE = "Launch Performance Over Time"
 TOP_MASSES = "Top 5 Payload Masses"
@@ -38,9 +41,13 @@ COLUMN_DECIMALS = {
 }
 
 
-def report_suite(stored: DataFrame, strict: bool = True, k: int = 5) -> "OrderedDict[str, DataFrame]":
-    """The four reports over the stored table, by title, in order (lazy)."""
-    fields = launch_fields(stored, strict)
+def report_suite(stored: DataFrame, strict: bool = True, k: int = 5,
+                 fields: DataFrame | None = None) -> "OrderedDict[str, DataFrame]":
+    """The four reports over the stored table, by title, in order.
+
+    ``fields`` is the typed projection of ``stored``, where it exists already.
+    """
+    fields = launch_fields(stored, strict) if fields is None else fields
     return OrderedDict([
         (PERFORMANCE, launch_performance_by_year(fields)),
         (TOP_MASSES, top_payload_masses_stored(stored, k)),
@@ -71,6 +78,14 @@ class SuiteResult:
     error: BaseException | None = field(default=None, repr=False)
 
 
+def _written_fields(stored: DataFrame, strict: bool) -> DataFrame:
+    """The columns that reports read, written once so that documents are not parsed for each report."""
+    path = work_dir(stored.sparkSession, "report-fields")
+    launch_fields(stored, strict).select(
+        "launch_year", "success", "launch_site", "site_key", MASS, DELAY).write.parquet(path)
+    return stored.sparkSession.read.parquet(path)
+
+
 def _slug(title: str) -> str:
     return "".join(ch if ch.isalnum() else "_" for ch in title.lower())
 
@@ -83,14 +98,15 @@ def export_report_suite(stored: DataFrame, out_dir: str, strict: bool = True, k:
     each report's header, then its rows in report order.
     """
     spark = stored.sparkSession
-    reports = report_suite(stored, strict, k)
+    reports: OrderedDict[str, DataFrame] = OrderedDict()
     folders: OrderedDict[str, str] = OrderedDict()
     failed, error = None, None
-    for index, (title, report) in enumerate(reports.items()):
+    for index, title in enumerate(TITLES):
         folder = f"{out_dir.rstrip('/')}/{index:02d}_{_slug(title)}"
         try:
-            # Report results are small; one file keeps their order on disk.
-            (formatted(report).coalesce(1).write.mode("overwrite")
+            # The first report reads every field that can be unreadable, so it is the one that fails here.
+            reports = reports or report_suite(stored, strict, k, _written_fields(stored, strict))
+            (formatted(reports[title]).write.mode("overwrite")
              .options(sep="\t", header=True, emptyValue="",
                       ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(folder))
         except Exception as err:
@@ -108,17 +124,17 @@ def export_report_suite(stored: DataFrame, out_dir: str, strict: bool = True, k:
                 .options(sep="\t", header=True, multiLine=True, emptyValue="").csv(folder))
         header = spark.createDataFrame([("\t".join(columns),)], "line string")
         body = rows.select(F.concat_ws("\t", *[F.coalesce(F.col(c), F.lit("")) for c in columns])
-                           .alias("line"))
+                           .alias("line"), F.col("_metadata.file_name").alias("_file"))
         parts.append(header.select(F.lit(index).alias("_r"), F.lit(-1).cast("long").alias("_n"),
-                                   F.lit(title).alias("report"), "line"))
+                                   F.lit("").alias("_file"), F.lit(title).alias("report"), "line"))
         parts.append(body.select(F.lit(index).alias("_r"),
-                                 F.monotonically_increasing_id().alias("_n"),
+                                 F.monotonically_increasing_id().alias("_n"), "_file",
                                  F.lit(title).alias("report"), "line"))
     if parts:
         lines = parts[0]
         for p in parts[1:]:
             lines = lines.unionByName(p)
-        lines = lines.orderBy("_r", "_n").select("report", "line")
+        lines = lines.orderBy("_r", "_file", "_n").select("report", "line")
     else:
         lines = spark.createDataFrame([], "report string, line string")
     return SuiteResult(folders=folders, lines=lines, failed_report=failed, error=error)

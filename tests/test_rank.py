@@ -119,3 +119,10 @@ def test_a_value_of_half_the_rows_stays_where_it_is(spark):
         i: 1 + sum(other > v for _, other in rows) for i, v in rows}
     joins = [line for line in ranked._jdf.queryExecution().executedPlan().toString().splitlines() if "BroadcastHashJoin" in line]
     assert any("Inner" in line for line in joins) and any("LeftAnti" in line for line in joins)
+
+
+def test_top_k_scans_other_columns_only_near_the_cut(spark, tmp_path):
+    spark.range(1000).selectExpr("id AS v", "'x' AS document").write.parquet(f"{tmp_path}/t")
+    top = top_k_with_ties(spark.read.parquet(f"{tmp_path}/t"), "v", 3)
+    assert sorted((r.v, r.rank) for r in top.collect()) == [(997, 3), (998, 2), (999, 1)]
+    assert "GreaterThanOrEqual(v,997)" in top._jdf.queryExecution().executedPlan().toString()

@@ -224,3 +224,19 @@ def test_one_document_per_file(spark, tmp_path):
     result = ingest_documents(docs, store, order=WHOLE_FILE_ORDER)
     assert (result.inserted, result.duplicate, result.rejected) == (1, 1, 1)
     assert json.loads(store.table().first().raw_data)["name"] == "first"
+
+
+def test_large_reports_are_written_in_parts_and_read_in_order(spark, tmp_path):
+    stored = spark.range(300).selectExpr(
+        "CAST(id AS STRING) AS id", "TIMESTAMP_NTZ'2024-01-01' AS fetched_at_timestamp",
+        "CAST(1 AS INT) AS simulated_total_payload_mass_kg", "CAST(1 AS INT) AS simulated_delay_minutes",
+        """concat('{"id":"', id, '","launchpad":"', lpad(id, 4, '0'), '"}') AS raw_data""")
+    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        result = export_report_suite(stored, str(tmp_path / "reports"))
+        lines = [r.line for r in result.lines.collect() if r.report == TITLES[3]]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    assert len(list((tmp_path / "reports" / "03_launch_site_utilization").glob("part-*"))) > 1
+    assert [line.split("\t")[0] for line in lines[1:]] == [f"{i:04d}" for i in range(300)]
