@@ -7,8 +7,8 @@ leftmost pair of lowest rank, and words leave the recursion once no pair is
 left.  In a very long word, such as a text without spaces or an encoded file, one
 pair at a time would take time by the square of its length.  There every pair
 contracts that no other contraction can reach before it, which gives the same
-ids (see ``ENCODE_LONG``).  Decoding joins the ids with the vocabulary and
-concatenates their bytes in order.
+ids (see ``ENCODE_LONG``).  Decoding selects the tokens of the ids from the
+vocabulary and concatenates their bytes in order.
 
 Rules: null text counts as empty and has no ids.  Special tokens do not exist:
 their strings are ordinary text.  Repeated rows are encoded each time.
@@ -21,6 +21,7 @@ import os
 import tempfile
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -34,7 +35,7 @@ from liftoff.llm.common import read_documents
 #: Splits a text into the words that are encoded separately.
 SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 LONG_WORD = 500  # characters from which a word is contracted at many places at once
 
 ENCODE = """
@@ -90,10 +91,8 @@ SELECT list(token ORDER BY place) AS tokens FROM state WHERE token >= 0 GROUP BY
 """
 
 DECODE = """
-SELECT array_to_string(list(bytes ORDER BY place), '') AS bytes
-FROM (SELECT text, unnest(ids) AS id, generate_subscripts(ids, 1) AS place FROM texts)
-JOIN vocabulary USING (id)
-GROUP BY text ORDER BY text
+SELECT array_to_string(list_select(tokens, list_transform(ids, lambda id: id + 1)), '') AS bytes
+FROM texts, vocabulary ORDER BY text
 """
 
 
@@ -106,6 +105,16 @@ class ByteCodec:
         self.db = duckdb.connect()
         spill = os.path.join(tempfile.gettempdir(), f"byte-codec-{os.getpid()}")
         self.db.execute(f"SET threads = 1; SET memory_limit = '250MB'; SET temp_directory = '{spill}'")
+        # One character for each byte, as the engine joins text and not binary values.
+        tokens = [""] * (max(self.ranks.values()) + 1)
+        for token, rank in self.ranks.items():
+            tokens[rank] = token.decode("latin-1")
+        self._table("vocabulary", pa.table({"tokens": pa.array([tokens], pa.list_(pa.string()))}))
+        self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
+        self.words: dict[str, bytes] = {}
+        self.merges = False  # whether the merge table exists, which decoding does without
+
+    def _add_merges(self) -> None:
         merges = [(self.ranks[token[:cut]], self.ranks[token[cut:]], rank)
                   for token, rank in self.ranks.items() for cut in range(1, len(token))
                   if token[:cut] in self.ranks and token[cut:] in self.ranks]
@@ -114,11 +123,7 @@ class ByteCodec:
         np.minimum.at(part_of, np.r_[first, second], np.r_[merged, merged])
         self._table("merges", pa.table({"first": first, "second": second, "merged": merged,
                                         "early": part_of[merged] <= merged}))
-        # One character for each byte, as the engine joins text and not binary values.
-        self._table("vocabulary", pa.table({"id": pa.array(self.ranks.values(), pa.int32()),
-                                            "bytes": [token.decode("latin-1") for token in self.ranks]}))
-        self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.words: dict[str, bytes] = {}
+        self.merges = True
 
     def _table(self, name: str, rows: pa.Table) -> None:
         self.db.register("incoming", rows)
@@ -136,6 +141,8 @@ class ByteCodec:
         self.words[word] = ids.flatten().to_numpy().astype(np.int32).tobytes()
 
     def _learn(self, words: list[str]) -> None:
+        if not self.merges:
+            self._add_merges()
         for word in words:
             if len(word) > LONG_WORD:
                 self._learn_long(word)
@@ -155,7 +162,8 @@ class ByteCodec:
         """The ids of each text."""
         split = [SPLIT.findall(text) for text in texts]
         if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
+            # The words met first are mostly the common ones.
+            self.words = dict(islice(self.words.items(), REMEMBERED_WORDS // 2))
         found = [list(map(self.words.get, words)) for words in split]
         gaps = [[i for i, known in enumerate(ids) if known is None] for ids in found]
         if unseen := {words[i] for words, missing in zip(split, gaps) for i in missing}:
@@ -169,13 +177,8 @@ class ByteCodec:
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
         """The bytes of each list of ids."""
-        lengths = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
         self.db.register("texts", pa.table({"text": np.arange(len(ids), dtype=np.int32), "ids": ids}))
-        found = self.db.sql(DECODE).to_arrow_table()["bytes"].to_pylist()
-        out = [b""] * len(ids)
-        for at, text in zip(np.flatnonzero(lengths), found):
-            out[at] = text.encode("latin-1")
-        return out
+        return [(text or "").encode("latin-1") for text in self.db.sql(DECODE).to_arrow_table()["bytes"].to_pylist()]
 
 
 @lru_cache(maxsize=1)
@@ -194,7 +197,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = byte_codec(ranks_path)
         for batch in batches:
-            for part in _parts(batch, "text", 2000):
+            for part in _parts(batch, "text"):
                 ids = codec.encode([text or "" for text in part["text"].to_pylist()])
                 yield pa.RecordBatch.from_arrays([part["doc_id"], ids], names=["doc_id", "ids"])
 

@@ -9,6 +9,7 @@ import base64
 import random
 import string
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -72,6 +73,16 @@ def test_very_long_words_have_the_ids_of_the_reference_library(word):
     assert codec.decode(ids) == [f"a {word} b".encode(), b""]
 
 
+def test_byte_codec_holds_only_what_its_side_needs(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_WORDS", 4)
+    codec = byte_bpe.ByteCodec(byte_bpe.default_ranks())
+    assert codec.decode(pa.array([[codec.ranks[b"a"], codec.ranks[b"b"]], [], None], pa.list_(pa.int32()))) == [b"ab", b"", b""]
+    assert not codec.merges
+    for text in ("lodor", "kaban", "mihun", "one", "two", "three"):
+        codec.encode([text])
+    assert list(codec.words) == ["lodor", "kaban", "three"]  # the first words met stay when room is made
+
+
 def test_bare_credentials_are_found_and_ordinary_long_tokens_are_not(spark):
     pick = random.Random(5)
 
