@@ -55,14 +55,18 @@ SCORES = pa.schema([("doc_id", pa.int64()), ("learn", pa.bool_()), ("n_tokens",
                     ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
 
-def _packed(numbers: np.ndarray, kind: type) -> bytes:
-    """``numbers`` by their first bytes, then their second ones and so on: small numbers then compress to little."""
-    return np.ascontiguousarray(numbers.astype(kind)[:, None].view(np.uint8).T).tobytes()
+def _packed(numbers: np.ndarray) -> bytes:
+    """How many bytes the largest of ``numbers`` needs, then so many of each: all first bytes, all second ones and so on."""
+    width = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + b"".join((numbers >> 8 * k).astype(np.uint8).tobytes() for k in range(width))
 
 
-def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    columns = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(columns.T).view(kind).ravel()
+def _unpacked(data: bytes) -> np.ndarray:
+    columns = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    numbers = columns[0].astype(np.int64)
+    for k in range(1, len(columns)):
+        numbers |= columns[k].astype(np.int64) << 8 * k
+    return numbers
 
 
 def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +92,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
             ends.append(places + passed)
             passed += len(some)
         words = pa.array(np.concatenate(hashes)).dictionary_encode()
-        row = [number, ids, learn, np.concatenate(ends), _packed(words.indices.to_numpy(), np.uint32),
+        row = [number, ids, learn, np.concatenate(ends), _packed(words.indices.to_numpy()),
                words.dictionary.to_numpy().tobytes()]
         return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, BLOCKS)], schema=BLOCKS)
 
@@ -122,21 +126,22 @@ class BlockNgrams:
     def __init__(self, block: dict, order: int):
         self.ends = np.asarray(block["ends"])
         self.starts = np.r_[0, self.ends[:-1]]
-        words = _unpacked(block["words"], np.uint32)
+        words = _unpacked(block["words"])
         hashes = np.frombuffer(block["vocabulary"], np.uint64)
         self.tokens = len(words)
-        self.at, found, passed = [words.astype(np.int64)], [hashes | np.uint64(1)], len(hashes)
+        self.at, found, passed = [words], [hashes | np.uint64(1)], len(hashes)
         hashes = hashes[words]
         place = np.arange(self.tokens) - np.repeat(self.starts, self.ends - self.starts)
         ngrams = hashes
         for k in range(1, order):
             ngrams = np.r_[np.uint64(0), mix(ngrams[:-1] * _FACTOR + hashes[1:])]
             whole = np.flatnonzero(place >= k)
-            coded = pa.array(ngrams[whole]).dictionary_encode()
+            # Sorted, as a hash table would take several times the memory of the block.
+            distinct, coded = np.unique(ngrams[whole] & ~np.uint64(1), return_inverse=True)
             at = np.full(self.tokens, -1)
-            at[whole] = coded.indices.to_numpy() + passed
+            at[whole] = coded + passed
             self.at.append(at)
-            found.append(coded.dictionary.to_numpy() & ~np.uint64(1))
+            found.append(distinct)
             passed += len(found[-1])
         self.distinct = np.concatenate(found)
 
@@ -171,7 +176,7 @@ def _counts(blocks: DataFrame, order: int, bits: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found), pa.array(np.full(len(found), block["block"])),
                  pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                 pa.array([_packed(counts[a:b], np.uint32) for a, b in zip(cuts, cuts[1:])], pa.binary())], schema=COUNTS)
+                 pa.array([_packed(counts[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())], schema=COUNTS)
 
     return blocks.mapInArrow(run, from_arrow_schema(COUNTS))
 
@@ -179,14 +184,14 @@ def _counts(blocks: DataFrame, order: int, bits: int) -> DataFrame:
 def _add_up(group: pa.Table) -> pa.Table:
     """The totals over all blocks for each row of one hash range, and the range's training tokens."""
     ngrams = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["ngrams"]]
-    counts = np.concatenate([_unpacked(x.as_buffer(), np.uint32) for x in group["counts"]])
+    counts = np.concatenate([_unpacked(x.as_buffer()) for x in group["counts"]])
     distinct, at = np.unique(np.concatenate(ngrams), return_inverse=True)
     totals = np.bincount(at, weights=counts).astype(np.int64)
     single = totals[(distinct & np.uint64(1)) == 1]
     cuts = np.cumsum([0, *map(len, ngrams)])
     spread, none = totals[at], [0] * (len(ngrams) - 1)
     return pa.Table.from_arrays(
-        [group["block"], group["range"], pa.array([_packed(spread[a:b], np.int64) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+        [group["block"], group["range"], pa.array([_packed(spread[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
          pa.array([int(single.sum()), *none]), pa.array([int((single > 0).sum()), *none])], schema=TOTALS)
 
 
@@ -235,7 +240,7 @@ def score_texts(docs: DataFrame, order: int = ORDER, weight: float = WEIGHT) ->
     (by single tokens) and score.
     """
     blocks = landed(_blocks(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "learn")), "text-blocks")
-    tokens = blocks.agg(F.sum(F.octet_length("words") / 4)).first()[0] or 0
+    tokens = blocks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
     bits = max(0, int(tokens * order / RANGE_NGRAMS)).bit_length()
     totals = landed(_counts(blocks, order, bits).groupBy("range").applyInArrow(_add_up, from_arrow_schema(TOTALS)),
                     "ngram-totals")
@@ -247,7 +252,7 @@ def score_texts(docs: DataFrame, order: int = ORDER, weight: float = WEIGHT) ->
             ngrams = BlockNgrams(block, order)
             counts = np.empty(len(ngrams.distinct), np.int64)
             counts[ngrams.by_range(bits)[1]] = np.concatenate(
-                [_unpacked(x["totals"], np.int64) for x in block["totals"]])
+                [_unpacked(x["totals"]) for x in block["totals"]])
             automaton = BackoffAutomaton(ngrams, counts, learnt, distinct, weight)
             scores = [automaton.walk(a, b) for a, b in zip(ngrams.starts.tolist(), ngrams.ends.tolist())]
             columns = [block["doc_ids"], block["learn"], ngrams.ends - ngrams.starts,

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from liftoff.llm import language_model
@@ -77,3 +78,11 @@ def test_without_training_texts_every_token_is_unknown(spark):
     row = language_model.score_texts(docs).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.score) == (3, 0, 0, 0.0, 0.0)
     assert language_model.score_texts(docs.limit(0)).count() == 0
+
+
+def test_numbers_take_no_more_bytes_than_they_need():
+    for most, width in ((0, 1), (255, 1), (256, 2), (70_000, 3), (1 << 40, 6)):
+        numbers = np.array([most, 0, most // 3])
+        data = language_model._packed(numbers)
+        assert len(data) == 1 + 3 * width and language_model._unpacked(data).tolist() == numbers.tolist()
+    assert language_model._unpacked(language_model._packed(np.array([], np.int64))).tolist() == []
