@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftoff.llm.common import free_name, landed, read_documents
@@ -50,6 +50,11 @@ class DigestIndex:
          .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.table))
 
 
+def _digest() -> Column:
+    """The SHA-256 of the column ``text``."""
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+
+
 def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """The verdict on every row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256.
 
@@ -58,7 +63,7 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """
     digests = landed(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                    F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).alias("digest")),
+                    _digest().alias("digest")),
         "digests")
     groups = digests.groupBy("digest").agg(
         F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
@@ -86,11 +91,21 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deduplicate(read_documents(spark, tables_dir), new_index(spark))
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with exactly one row of every text: one with the largest id, or without any if none has one."""
+def drop_exact_duplicates(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
+    """``docs`` with exactly one row of every text that no earlier batch stored in ``index``.
+
+    That is one with the largest id, or without any if none has one.  The index is
+    a new one unless given; running the same batch again keeps as many rows.
+    """
+    index = index or new_index(docs.sparkSession)
     # Ids can repeat or be null, so rows are told apart by a key that is written with them.
     key = free_name(docs, "_row")
     rows = landed(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-rows")
-    kept = rows.groupBy(F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).alias("_digest")).agg(
-        F.max(F.struct(F.col("doc_id").cast("long"), key)).alias("_last")).select(f"_last.{key}")
-    return rows.join(kept.hint("merge"), key, "left_semi").drop(key)
+    groups = landed(
+        rows.groupBy(_digest().alias("digest"))
+        .agg(F.max(F.struct(F.col("doc_id").cast("long").alias("id"), F.col(key).alias("row"))).alias("last"))
+        .select("digest", F.col("last.id").alias("last_id"), F.col("last.row").alias("last_row")),
+        "last-rows")
+    index.append(groups.select("digest", F.col("last_id").alias("keep_id")))
+    kept = groups.join(index.rows().hint("merge"), "digest").where(F.col("last_id").eqNullSafe(F.col("keep_id")))
+    return rows.join(kept.select(F.col("last_row").alias(key)).hint("merge"), key, "left_semi").drop(key)

@@ -68,6 +68,17 @@ def test_one_row_of_every_text_stays(spark):
     assert Counter(map(tuple, kept.collect())) == Counter([(7, "a"), (None, "b"), (3, None), (4, "c")])
 
 
+def test_texts_of_earlier_batches_go_too(spark):
+    index = exact_dedup.new_index(spark, 4)
+    first = spark.createDataFrame([(1, "a"), (5, "b"), (5, "b")], "doc_id long, text string")
+    for _ in range(2):  # the same batch again keeps the same rows
+        kept = exact_dedup.drop_exact_duplicates(first, index)
+        assert Counter(map(tuple, kept.collect())) == Counter([(1, "a"), (5, "b")])
+    second = spark.createDataFrame([(9, "a"), (8, "c"), (None, "b"), (7, "c")], "doc_id long, text string")
+    assert [tuple(r) for r in exact_dedup.drop_exact_duplicates(second, index).collect()] == [(8, "c")]
+    assert {(r.digest.hex()[:4], r.keep_id) for r in index.rows().collect()} == {("ca97", 1), ("3e23", 5), ("2e7d", 8)}
+
+
 def test_packing_places_every_piece_without_gaps(docs, rows):
     from tokenizers import Tokenizer
 
