@@ -35,7 +35,10 @@ class BatchBudgetReached(RuntimeError):
 
 def landed_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of landed lines from files under ``path``, oldest files first."""
+    """A stream of landed lines from files under ``path``, oldest files first.
+
+    Large Parquet files should hold several row groups: one is read by one task.
+    """
     configure_session(spark)
     reader = spark.readStream.schema(schema).format(fmt).option("latestFirst", "false")
     if max_files_per_trigger is not None:
