first_row_per_key: look only at the start of a body before parsing

Symptom: first_row_per_key used 15 times the CPU for 10 times the landed lines (1.4 s for 33,000, 21.3 s for 330,000).
Evidence: all of it is in the stage that parses. Timed alone on one core, the test whether a body looks like an object took 21.5 microseconds a line, with the scan, and the JSON parse 9.6; the test trimmed each body at both ends three times, and trimming the end visits every character.
Fix: only the space at the start of a body is trimmed to see whether it begins as an object. The parser already rejects text that is cut off or goes on after the object.
Effect: at 1 GB of input CPU 407 -> 337 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1435 -> 953 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.17 GB, longest task 56 -> 35 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 1 GB of input CPU 326 -> 313 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -38,11 +38,13 @@ def parse_document(body: str) -> str:
     does anything after the object.  The body is parsed once, as the first of two
     array elements, of which the second is a word that no body knows: with text
     after the object the array is unreadable or its second element another one,
-    while a parser given the body alone would accept it.
+    while a parser given the body alone would accept it.  Only the start of the
+    body is looked at before that: a readable value that begins as an object is
+    one, and trimming the end of a text walks through all of it.
     """
-    trimmed = f"trim(BOTH {_JSON_SPACE} FROM {body})"
+    start = f"trim(LEADING {_JSON_SPACE} FROM {body})"
     return (
-        f"(CASE WHEN {trimmed} LIKE '{{%}}' THEN transform(array(try_parse_json(concat('[', {body}, ',\"{_END}\"]'))),"
+        f"(CASE WHEN {start} LIKE '{{%' THEN transform(array(try_parse_json(concat('[', {body}, ',\"{_END}\"]'))),"
         f" a -> CASE WHEN try_variant_get(a, '$[1]', 'string') = '{_END}'"
         " THEN try_variant_get(a, '$[0]', 'variant') END)[0] END)")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import re
 
 import pytest
 
@@ -104,6 +105,18 @@ def test_parse_document_accepts_objects_only(spark):
     assert got == [True, True] + [False] * 11
 
 
+def test_parse_document_reads_through_space_around_the_object(spark):
+    bodies = [' \t\r\n{"id":"a"} \n\t ', '{"id":"a"}}', '{"id":"a"},', '{"id":"a"', '{"id":"a"}\u00a0', '\u00a0{"id":"a"}',
+              '{"id":"a"} {}', ' "{}"', "{", None]
+    assert _eval(spark, bodies, lambda b: f"{parse_document(b)} IS NOT NULL") == [True] + [False] * 9
+
+
+def test_parse_document_trims_a_body_at_its_start_only(spark):
+    parsed = spark.createDataFrame([("{}",)], "x string").select(expr(parse_document("x")).alias("y"))
+    plan = parsed._jdf.queryExecution().analyzed().toString()
+    assert re.findall(r"\w*trim\(", plan) == ["ltrim("]
+
+
 def test_repeated_key_keeps_last_value(spark):
     got = _eval(spark, ['{"id":"a","id":"b"}'], lambda b: key_text(parse_document(b)))
     assert got == ["b"]
