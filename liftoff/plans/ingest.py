@@ -139,7 +139,10 @@ def ingest_documents(documents: DataFrame, store: LaunchStore, *,
     lines = classified.select(
         *order, key, "reject_reason",
         *[F.when(F.col("reject_reason").isNotNull(), F.col(c)).alias(c) for c in keep])
-    _write_run(lines, _lines_path(store, source), run_id)
+    seen = Observation()
+    _write_run(lines.observe(seen, F.count(F.lit(1)).alias("n"),
+                             F.count_if(F.col("reject_reason").isNotNull()).alias("rejected")),
+               _lines_path(store, source), run_id)
     lines = _read_run(store, _lines_path(store, source), run_id)
 
     # Step 2: the earliest line of each key that is not stored yet.
@@ -147,8 +150,9 @@ def ingest_documents(documents: DataFrame, store: LaunchStore, *,
     winners = new_keys(first_arrival_per_key(valid, key, order), store.keys(), key)
     appending = f"{_run_folder(_inserted_path(store, source), run_id)}/_APPENDING"
     resumed, attempt = exists(spark, appending), uuid.uuid4().hex
-    _write_run(winners.select(*order, key, F.lit(attempt).alias("attempt")), _inserted_path(store, source), run_id,
-               mode="append" if resumed else "overwrite")
+    chosen_now = Observation()
+    _write_run(winners.select(*order, key, F.lit(attempt).alias("attempt")).observe(chosen_now, F.count(F.lit(1)).alias("n")),
+               _inserted_path(store, source), run_id, mode="append" if resumed else "overwrite")
     inserted = _read_run(store, _inserted_path(store, source), run_id)
     put_marker(spark, appending)
 
@@ -160,19 +164,17 @@ def ingest_documents(documents: DataFrame, store: LaunchStore, *,
     appended = Observation()
     store.append(rows.observe(appended, F.count(F.lit(1)).alias("n")))
 
-    counts = lines.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected")).first()
-    n_chosen, n_inserted = inserted.agg(
-        F.count_if(F.col("attempt") == attempt), F.count_distinct(key) if resumed else F.count(key)).first()
+    # The lines were counted as they were written; only earlier attempts are not in these counts.
+    n_lines, n_rejected, n_chosen = seen.get["n"], seen.get["rejected"], chosen_now.get["n"]
+    n_inserted = inserted.agg(F.count_distinct(key)).first()[0] if resumed else n_chosen
     if appended.get["n"] != n_chosen:
         raise RuntimeError(f"run {run_id} chose {n_chosen} new lines but stored {appended.get['n']}")
     remove_own(spark, appending)
     if copy:
         remove_own(spark, copy)
     return IngestResult(run_id=run_id, inserted=n_inserted,
-                        duplicate=counts["n"] - counts["rejected"] - n_inserted,
-                        rejected=counts["rejected"], store=store, source=source,
+                        duplicate=n_lines - n_rejected - n_inserted,
+                        rejected=n_rejected, store=store, source=source,
                         order=order, key=key)
 
 
