@@ -241,19 +241,27 @@ def ingest_in_runs(documents: DataFrame, store: LaunchStore, run_of: str, *,
     with_run = documents.withColumn("_run", F.expr(run_of))
     runs = with_run.groupBy("_run").agg(F.count(F.lit(1)).alias("lines")).withColumn(
         "run", F.col("_run").cast("string"))
-    if not runs.where("_run IS NULL").isEmpty():
-        # A line without a run would never be ingested; refuse rather than drop it.
-        raise ValueError(f"run expression {run_of!r} is NULL for some lines")
     if _path_has_data(spark, progress_path):
         recorded = spark.read.parquet(progress_path).groupBy("run").agg(
             F.max(F.expr("inserted + duplicate + rejected")).alias("recorded"))
         runs = runs.join(recorded, "run", "left").where("recorded IS NULL OR lines > recorded")
     if max_runs is not None:
-        runs = runs.orderBy("_run").limit(max_runs)
-    if runs.isEmpty():
-        return None
-    chunk = with_run.join(runs.select("_run"), "_run", "left_semi")
-    result = ingest_documents(chunk, store, order=("_run", *order), source=source, **ingest_options)
+        runs = runs.orderBy("_run").limit(max_runs)  # a NULL run comes first
+    # Each step below asks which runs to take; written, the list costs one pass over the documents.
+    to_do = f"{store.root}/runs-to-do/{uuid.uuid4().hex}"
+    runs.select("_run").write.parquet(to_do)
+    try:
+        runs = spark.read.parquet(to_do)
+        n_runs, without_run = runs.agg(F.count(F.lit(1)), F.count_if(F.col("_run").isNull())).first()
+        if without_run:
+            # A line without a run would never be ingested; refuse rather than drop it.
+            raise ValueError(f"run expression {run_of!r} is NULL for some lines")
+        if not n_runs:
+            return None
+        chunk = with_run.join(runs, "_run", "left_semi")
+        result = ingest_documents(chunk, store, order=("_run", *order), source=source, **ingest_options)
+    finally:
+        remove_own(spark, to_do)
     per_run = result.outcomes().groupBy(F.col("_run").cast("string").alias("run")).agg(
         F.count_if(F.col("status") == "inserted").alias("inserted"),
         F.count_if(F.col("status") == "duplicate").alias("duplicate"),
