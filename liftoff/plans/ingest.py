@@ -239,7 +239,9 @@ def ingest_in_runs(documents: DataFrame, store: LaunchStore, run_of: str, *,
     spark = store.spark
     progress_path = f"{store.root}/progress/{source}"
     with_run = documents.withColumn("_run", F.expr(run_of))
-    runs = with_run.groupBy("_run").agg(F.count(F.lit(1)).alias("lines")).withColumn(
+    arrival = F.col(order[0])
+    runs = with_run.groupBy("_run").agg(
+        F.count(F.lit(1)).alias("lines"), F.min(arrival).alias("first"), F.max(arrival).alias("last")).withColumn(
         "run", F.col("_run").cast("string"))
     if _path_has_data(spark, progress_path):
         recorded = spark.read.parquet(progress_path).groupBy("run").agg(
@@ -249,16 +251,20 @@ def ingest_in_runs(documents: DataFrame, store: LaunchStore, run_of: str, *,
         runs = runs.orderBy("_run").limit(max_runs)  # a NULL run comes first
     # Each step below asks which runs to take; written, the list costs one pass over the documents.
     to_do = f"{store.root}/runs-to-do/{uuid.uuid4().hex}"
-    runs.select("_run").write.parquet(to_do)
+    runs.select("_run", "first", "last").write.parquet(to_do)
     try:
         runs = spark.read.parquet(to_do)
-        n_runs, without_run = runs.agg(F.count(F.lit(1)), F.count_if(F.col("_run").isNull())).first()
+        n_runs, without_run, first, last = runs.agg(
+            F.count(F.lit(1)), F.count_if(F.col("_run").isNull()), F.min("first"), F.max("last")).first()
         if without_run:
             # A line without a run would never be ingested; refuse rather than drop it.
             raise ValueError(f"run expression {run_of!r} is NULL for some lines")
         if not n_runs:
             return None
-        chunk = with_run.join(runs, "_run", "left_semi")
+        if ingest_options.get("stored_order") and isinstance(first, int):
+            # Lines are mostly stored as they arrived, so files that hold none of these runs are not read.
+            with_run = with_run.where(arrival.isNull() | arrival.between(first, last))
+        chunk = with_run.join(runs.select("_run"), "_run", "left_semi")
         result = ingest_documents(chunk, store, order=("_run", *order), source=source, **ingest_options)
     finally:
         remove_own(spark, to_do)
